@@ -71,13 +71,15 @@ def nearest_rank_percentiles(df: DataFrame, value: str, group_by: list[str],
     """
     v = df.where(F.col(value).isNotNull()).select(*group_by, value)
     ranked = with_positions(v, [F.col(value).asc()], group_by)
-    picks = []
-    for name, q in quantiles.items():
-        picks.append(F.max(F.when(F.col("_pos") == F.ceil(F.lit(q) * F.col("_group_rows")), F.col(value)))
-                     .alias(name))
+    def target(q: float):
+        # exact decimal arithmetic: a double q * n can land just above an integer
+        return F.ceil(F.lit(repr(q)).cast("decimal(20,10)") * F.col("_group_rows"))
+
+    picks = [F.max(F.when(F.col("_pos") == target(q), F.col(value))).alias(name)
+             for name, q in quantiles.items()]
     wanted = None
     for q in quantiles.values():
-        e = F.col("_pos") == F.ceil(F.lit(q) * F.col("_group_rows"))
+        e = F.col("_pos") == target(q)
         wanted = e if wanted is None else wanted | e
     return ranked.where(wanted).groupBy(*group_by).agg(
         F.max("_group_rows").alias("n"), *picks)
