@@ -1,0 +1,24 @@
+"""Time-zone-free conversion between timestamps without zone and event-time instants.
+
+Watermarks need a zoned timestamp.  A wall-clock value is mapped to the
+instant with the same microseconds since the epoch, so hour and day windows
+of the instant are the wall-clock hours and days, whatever the session's
+time zone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: str | Column) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(_EPOCH)), c))
+
+
+def instant_to_ntz(c: str | Column) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.to_timestamp_ntz(F.lit(_EPOCH)))

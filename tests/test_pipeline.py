@@ -1,0 +1,68 @@
+import os
+
+from pyspark.sql import functions as F
+
+from cxlens.plans import pipeline, quality
+from cxlens.sources import read_sources
+from cxlens.sources.csv import read_csv, write_csv
+from tests.compare import compare
+
+
+def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
+    # made-up rows for the test: blanks, quotes, line breaks, empty text and nulls
+    rows = [("  a ", "x, \"q\"\r\nline2 ", 1.0000000000000002), ("", None, None), (None, "", -0.0),
+            (" ال\U0001F600", "back\\slash\"", 1e-300)]
+    df = spark.createDataFrame(rows, "s string, t string, d double")
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_csv_read_fails_on_bad_value(spark, tmp_path):
+    path = str(tmp_path / "bad")
+    write_csv(spark.createDataFrame([("1.5",)], "x string"), path)
+    import pytest
+    with pytest.raises(Exception):
+        read_csv(spark, path, __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromJson(
+            {"type": "struct", "fields": [{"name": "x", "type": "long", "nullable": True, "metadata": {}}]})).collect()
+
+
+def test_csv_export_identical(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = {r["table_name"]: r for r in pipeline.csv_export(spark, path).collect()}
+    assert set(rows) == {"subscribers", "device_location", "network_voice", "network_data",
+                         "complaints", "churn_label"}
+    assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows.values())
+
+
+def test_raw_load_counts_and_rerun(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    sql = "\nunion all\n".join(f"select '{t}' as table_name, count(*) as row_count from {t}"
+                               for t in ["subscribers", "device_location", "network_voice", "network_data",
+                                         "complaints", "churn_label"])
+    ok, msg = compare(pipeline.raw_load(spark, path), sql, path)
+    assert ok, msg
+    ok, msg = compare(pipeline.raw_load(spark, path), sql, path)
+    assert ok, msg
+
+
+def test_refresh_report_equals_check_suite_and_is_idempotent(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = sorted(map(tuple, pipeline.cx_refresh(spark, path).collect()))
+    again = sorted(map(tuple, pipeline.cx_refresh(spark, path).collect()))
+    assert first == again
+    ok, msg = compare(pipeline.cx_refresh(spark, path), quality.CHECK_SUITE_SQL, path)
+    assert ok, msg
+    assert spark.table("marts.mart_cx_kpi_rollup").count() > 0
+    assert spark.table("staging.stg_complaints").columns == ["msisdn", "dt", "sr_classification"]
+
+
+def test_refresh_signals_failure(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    result = pipeline.refresh(spark, read_sources(spark, path))
+    assert result.failed
+    import pytest
+    with pytest.raises(quality.QualityGateError):
+        result.raise_for_status()
+    assert result.report.where(~F.col("passed")).count() > 0
