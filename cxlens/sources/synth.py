@@ -1,0 +1,207 @@
+"""Distributed generator of the six sources at any size, for load and scale tests.
+
+Every value is a pure function of (seed, column tag, row id): uniforms come
+from a 64-bit hash, so the output does not depend on the number of
+partitions, and every table is a narrow plan over ``spark.range`` (no
+shuffle).  The generator keeps the sources' schemas, cardinalities and
+distributions:
+
+* ``n`` distinct subscriber keys: ``9665`` followed by a number drawn without
+  repetition from a pool of ``3 n`` numbers starting at 10,000,000 (a modular
+  permutation of the row id);
+* tenure uniform on 1 to 1,459 days before the base snapshot; line type, screen
+  type and segment drawn with fixed weights; revenue and voice traffic gamma
+  distributed; VoLTE ratios uniform;
+* three independent sites per subscriber out of ``n_sites``;
+* voice and data KPIs for independently covered subsets (probability
+  ``coverage``); data volumes gamma distributed in Kbit;
+* exactly ``int(n * complaint_rate)`` tickets with keys drawn with replacement,
+  dated uniformly over the 31-day window, classes with fixed weights;
+* exactly ``int(n * churn_rate)`` churned keys drawn without replacement.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cxlens import schemas as S
+
+# Category weights of the generated sources, in declared list order.
+LINE_TYPE_WEIGHTS = [("PP", 0.7), ("PT", 0.3)]
+SCREEN_TYPE_WEIGHTS = [("Smartphone", 0.75), ("Feature Phone", 0.05), ("Tablet", 0.15), ("IoT Device", 0.05)]
+SEGMENT_WEIGHTS = [("Mass", 0.25), ("High Value", 0.25), ("Youth", 0.25), ("SOHO", 0.25)]
+CLASS_WEIGHTS = [("Technical", 0.45), ("Billing", 0.35), ("Other", 0.20)]
+
+KEY_BASE = 10_000_000
+MAX_TENURE_DAYS = 1460  # exclusive
+
+
+def uniform(seed: int, tag: str, row: Column) -> Column:
+    """A uniform value in (0, 1) from (seed, tag, row id)."""
+    h = F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), row), F.lit(1 << 52))
+    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def integers(u: Column, lo: int, hi: int) -> Column:
+    """An integer in [lo, hi) from a uniform."""
+    return (F.lit(lo) + F.floor(u * F.lit(hi - lo))).cast("long")
+
+
+def between(u: Column, lo: float, hi: float) -> Column:
+    return F.lit(lo) + u * F.lit(hi - lo)
+
+
+def choice(u: Column, weighted: list[tuple[str, float]]) -> Column:
+    """A weighted choice: the first value whose cumulative weight exceeds ``u``."""
+    total = sum(w for _, w in weighted)
+    acc, expr = 0.0, None
+    for value, w in weighted[:-1]:
+        acc += w / total
+        expr = (F.when(u < acc, F.lit(value)) if expr is None else expr.when(u < acc, F.lit(value)))
+    last = F.lit(weighted[-1][0])
+    return last if expr is None else expr.otherwise(last)
+
+
+def gamma(seed: int, tag: str, row: Column, shape: float, scale: float) -> Column:
+    """Gamma draws for shape 1, 1.5 or 2 (sums of exponentials and a squared normal)."""
+    e1 = -F.log(uniform(seed, f"{tag}.e1", row))
+    if shape == 1:
+        return F.lit(scale) * e1
+    if shape == 2:
+        return F.lit(scale) * (e1 - F.log(uniform(seed, f"{tag}.e2", row)))
+    if shape == 1.5:
+        half = -F.log(uniform(seed, f"{tag}.n1", row)) * F.pow(
+            F.cos(F.lit(2 * math.pi) * uniform(seed, f"{tag}.n2", row)), 2)
+        return F.lit(scale) * (e1 + half)
+    raise ValueError(f"unsupported gamma shape {shape}")
+
+
+def round_to(c: Column, places: int) -> Column:
+    """Round half up to ``places`` decimals: floor(x * 10^p + 0.5) / 10^p."""
+    m = float(10 ** places)
+    return F.floor(c * F.lit(m) + F.lit(0.5)) / F.lit(m)
+
+
+def shift_days(d: dt.date, days: Column) -> Column:
+    """A date shifted by a per-row number of days."""
+    return F.date_add(F.lit(d), days.cast("int"))
+
+
+def _coprime_multiplier(m: int) -> int:
+    for a in (2654435761, 2246822519, 3266489917, 668265263, 374761393, 1103515245):
+        if math.gcd(a % m or 1, m) == 1:
+            return a % m or 1
+    a = 1
+    while math.gcd(a, m) != 1:
+        a += 1
+    return a
+
+
+def permuted(row: Column, m: int, salt: int) -> Column:
+    """A permutation of [0, m) applied to ``row``: distinct rows give distinct values."""
+    a = _coprime_multiplier(m)
+    b = (salt * 7919) % m
+    return F.pmod(row * F.lit(a) + F.lit(b), F.lit(m))
+
+
+def msisdn_of(index: Column, n: int, seed: int) -> Column:
+    """The key of subscriber ``index`` in [0, n): 9665 followed by a number from the 3n pool."""
+    return F.concat(F.lit("9665"), (F.lit(KEY_BASE) + permuted(index, 3 * n, seed)).cast("string"))
+
+
+def site_of(k: Column) -> Column:
+    return F.format_string("SITE_%03d", k)
+
+
+class Generator:
+    def __init__(self, spark: SparkSession, n: int = 5000, seed: int = 42, end_date: dt.date = S.END_DATE,
+                 n_sites: int = 50, coverage: float = 0.95, complaint_rate: float = 0.12,
+                 churn_rate: float = 0.08, partitions: int | None = None):
+        self.spark, self.n, self.seed, self.end = spark, n, seed, end_date
+        self.n_sites, self.coverage = n_sites, coverage
+        self.complaint_rate, self.churn_rate = complaint_rate, churn_rate
+        self.partitions = partitions or max(1, spark.sparkContext.defaultParallelism)
+
+    def _range(self, count: int) -> DataFrame:
+        return self.spark.range(0, count, 1, self.partitions)
+
+    def _u(self, tag: str) -> Column:
+        return uniform(self.seed, tag, F.col("id"))
+
+    def keys(self) -> DataFrame:
+        return self._range(self.n).select("id", msisdn_of(F.col("id"), self.n, self.seed).alias("msisdn"))
+
+    def subscribers(self) -> DataFrame:
+        base = S.base_date(self.end)
+        tenure = integers(self._u("tenure"), 1, MAX_TENURE_DAYS)
+        return self.keys().select(
+            "msisdn",
+            F.lit(base).alias("dt"),
+            choice(self._u("line_type"), LINE_TYPE_WEIGHTS).alias("line_type"),
+            shift_days(base, -tenure).alias("line_subscription_date"),
+            choice(self._u("screen_type"), SCREEN_TYPE_WEIGHTS).alias("screen_type"),
+            choice(self._u("p_segment"), SEGMENT_WEIGHTS).alias("p_segment"),
+            round_to(gamma(self.seed, "arpu", F.col("id"), 2, 25.0), 2).alias("arpu"),
+            round_to(gamma(self.seed, "voice", F.col("id"), 2, 120.0), 1).alias("voice_traffic"),
+            round_to(between(self._u("volte_ok"), 0.85, 0.999), 4).alias("volte_success_ratio"),
+            round_to(between(self._u("volte_drop"), 0.001, 0.05), 4).alias("volte_drop_ratio"))
+
+    def device_location(self) -> DataFrame:
+        def site(tag: str) -> Column:
+            return site_of(integers(self._u(tag), 1, self.n_sites + 1))
+
+        return self.keys().select("msisdn", site("day").alias("h09toh16_site"),
+                                  site("evening").alias("h17toh00_site"), site("night").alias("h01toh08_site"))
+
+    def network_voice(self) -> DataFrame:
+        return self.keys().where(self._u("voice.cover") < F.lit(self.coverage)).select(
+            "msisdn", F.lit(S.network_date(self.end)).alias("dt"),
+            round_to(between(self._u("cs2g"), 0.9, 0.999), 4).alias("call_success_ratio_2g"),
+            round_to(between(self._u("cd2g"), 0.001, 0.03), 4).alias("call_drop_ratio_2g"))
+
+    def network_data(self) -> DataFrame:
+        def g(tag: str, shape: float, scale: float) -> Column:
+            return round_to(gamma(self.seed, tag, F.col("id"), shape, scale), 0)
+
+        return self.keys().where(self._u("data.cover") < F.lit(self.coverage)).select(
+            "msisdn", F.lit(S.network_date(self.end)).alias("dt"),
+            g("traffic", 2, 4_000_000.0).alias("data_traffic"),
+            g("dl4g", 2, 2_500_000.0).alias("dl_traffic_4g"),
+            g("dl5g", 1.5, 900_000.0).alias("dl_traffic_5g"),
+            round_to(between(self._u("tp4g"), 5, 80), 2).alias("dl_throughput_4g"),
+            round_to(between(self._u("tp5g"), 50, 300), 2).alias("dl_throughput_5g"))
+
+    def complaints(self) -> DataFrame:
+        k = int(self.n * self.complaint_rate)
+        lo, _ = S.complaint_window(self.end)
+        who = integers(self._u("complainant"), 0, self.n)
+        return self._range(k).select(
+            msisdn_of(who, self.n, self.seed).alias("msisdn"),
+            shift_days(lo, integers(self._u("complaint.day"), 0, S.COMPLAINT_WINDOW_DAYS + 1)).alias("dt"),
+            choice(self._u("class"), CLASS_WEIGHTS).alias("sr_classification"))
+
+    def churn_label(self) -> DataFrame:
+        k = int(self.n * self.churn_rate)
+        who = permuted(F.col("id"), self.n, self.seed + 1)
+        return self._range(k).select(msisdn_of(who, self.n, self.seed).alias("msisdn"),
+                                     F.lit(S.churn_date(self.end)).alias("dt"))
+
+    def sources(self) -> dict[str, DataFrame]:
+        return {"subscribers": self.subscribers(), "device_location": self.device_location(),
+                "network_voice": self.network_voice(), "network_data": self.network_data(),
+                "complaints": self.complaints(), "churn_label": self.churn_label()}
+
+
+def generate(spark: SparkSession, n: int = 5000, seed: int = 42, **kw) -> dict[str, DataFrame]:
+    """The six generated sources for ``n`` subscribers (complaints carry msisdn, dt and class only)."""
+    return Generator(spark, n, seed, **kw).sources()
+
+
+def write_sources(sources: dict[str, DataFrame], out_dir: str) -> None:
+    """Write generated sources as ``<out_dir>/<name>.parquet`` folders, replacing earlier ones."""
+    for name, df in sources.items():
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")

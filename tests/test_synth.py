@@ -1,0 +1,54 @@
+import math
+
+from pyspark.sql import functions as F
+
+from cxlens.operators import mart
+from cxlens.operators.checks import VIEW_SOURCES
+from cxlens.operators.staging import stage_all
+from cxlens.plans.quality import check_report
+from cxlens.sources.synth import Generator, generate
+
+
+def test_counts_keys_and_ranges(spark):
+    n = 20000
+    src = generate(spark, n, seed=3)
+    assert src["subscribers"].count() == n
+    assert src["subscribers"].select("msisdn").distinct().count() == n
+    assert src["complaints"].count() == int(n * 0.12)
+    churn = src["churn_label"]
+    assert churn.count() == int(n * 0.08) == churn.select("msisdn").distinct().count()
+    assert churn.join(src["subscribers"], "msisdn", "left_anti").count() == 0
+    assert src["complaints"].join(src["subscribers"], "msisdn", "left_anti").count() == 0
+    for t in ("network_voice", "network_data"):
+        c = src[t].count()
+        assert abs(c - 0.95 * n) <= 4 * math.sqrt(n * 0.95 * 0.05)
+    s = src["subscribers"].agg(
+        F.avg("arpu").alias("arpu"), F.avg("voice_traffic").alias("voice"),
+        F.min(F.datediff("dt", "line_subscription_date")).alias("tmin"),
+        F.max(F.datediff("dt", "line_subscription_date")).alias("tmax"),
+        F.min("volte_success_ratio").alias("vmin"), F.max("volte_success_ratio").alias("vmax")).first()
+    assert abs(s["arpu"] - 50) < 1.5 and abs(s["voice"] - 240) < 6
+    assert s["tmin"] >= 1 and s["tmax"] <= 1459
+    assert 0.85 <= s["vmin"] and s["vmax"] <= 0.999
+    d = src["network_data"].agg(F.avg("dl_traffic_5g").alias("m"), F.variance("dl_traffic_5g").alias("v")).first()
+    assert abs(d["m"] - 1.5 * 900000) / (1.5 * 900000) < 0.03
+    assert abs(d["v"] - 1.5 * 900000 ** 2) / (1.5 * 900000 ** 2) < 0.1
+    k = src["complaints"].groupBy("sr_classification").count().collect()
+    share = {r["sr_classification"]: r["count"] / int(n * 0.12) for r in k}
+    assert abs(share["Technical"] - 0.45) < 0.03
+
+
+def test_independent_of_partitioning(spark):
+    a = Generator(spark, 3000, seed=9, partitions=1).sources()
+    b = Generator(spark, 3000, seed=9, partitions=7).sources()
+    for name in a:
+        assert a[name].exceptAll(b[name]).count() == 0 and b[name].exceptAll(a[name]).count() == 0
+
+
+def test_generated_data_passes_the_checks(spark):
+    src = generate(spark, 5000, seed=42)
+    staged = stage_all(src)
+    m = mart.kpi_rollup({s: staged[v] for v, s in VIEW_SOURCES.items()})
+    report = check_report(staged, m).collect()
+    assert len(report) == 18
+    assert all(r["passed"] for r in report), [r for r in report if not r["passed"]]
