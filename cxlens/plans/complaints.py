@@ -270,3 +270,13 @@ with t as (select distinct ticket_id, msisdn from complaints where msisdn is not
 select msisdn, cast(n as double) as estimated_tickets from k
 where n >= 0.01 * (select count(*) from t)
 """
+
+# Java's Unicode white space (the Spark split pattern) as an RE2 class for DuckDB.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+NOTE_TERM_FREQUENCY_SQL = f"""
+with t as (select note, ticket_id from complaints where note is not null
+           qualify row_number() over (partition by ticket_id) = 1),
+tok as (select ticket_id, lower(unnest(regexp_split_to_array(note, '{_WS}'))) as token from t)
+select token, count(distinct ticket_id) as tickets, count(*) as occurrences from tok where token <> '' group by token
+"""

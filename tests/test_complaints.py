@@ -27,3 +27,11 @@ def test_matches_reference_sql(spark, name, job, sql, which):
     path = os.path.join(os.environ["TEST_DATA_DIR"], which)
     ok, msg = compare(job(spark, path), sql, path)
     assert ok, msg
+
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_note_term_frequency(spark, which):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    ok, msg = compare(c.note_term_frequency(spark, path), c.NOTE_TERM_FREQUENCY_SQL, path)
+    assert ok, msg
