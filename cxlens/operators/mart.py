@@ -171,17 +171,20 @@ def kpi_rollup_subtotals(sources: dict[str, DataFrame], value: str = TECHNICAL)
     ``grouping_level`` is the number of dimensions used; unused dimensions
     are null.  Each level is computed from the joined rows, never from a
     finer level's averages: the joined rows are first reduced to one row per
-    (all dimensions, msisdn), which reuses the join partitioning; each level
-    then groups that by (its dimensions, msisdn) without a shuffle and by its
-    dimensions with a small one.  The union shares one set of join shuffles
-    (identical exchanges are reused), and no row is expanded per level as a
-    ROLLUP with distinct counts would do.
+    (all dimensions, msisdn) and stored with a reliable checkpoint, which
+    keeps the join's hash partitioning on msisdn; each level then groups
+    that by (its dimensions, msisdn) without a shuffle and by its dimensions
+    with a small one.  The joins run once, and no row is expanded per level
+    as a ROLLUP with distinct counts would do.
     """
+    from cxlens.session import shared_dir
+
+    shared_dir(sources["subscribers"].sparkSession)
     keyed = with_mart_keys(subscriber_wide(sources, value))
     per_key = keyed.groupBy(*SUBTOTAL_DIMS, "msisdn").agg(
         F.max(F.col("churn_msisdn").isNotNull().cast("int")).alias("_chn"),
         F.sum("arpu").alias("_s_arpu"), F.count("arpu").alias("_n_arpu"),
-        F.sum("data_traffic").alias("_s_data"))
+        F.sum("data_traffic").alias("_s_data")).checkpoint(eager=True)
     levels = []
     for n in range(len(SUBTOTAL_DIMS), -1, -1):
         dims = SUBTOTAL_DIMS[:n]
