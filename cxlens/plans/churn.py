@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cxlens import schemas as S
 from cxlens.functions import safe_ratio, tenure_bucket, tenure_days
-from cxlens.operators.mart import of_class
 from cxlens.operators.ranking import with_positions
 from cxlens.operators.snapshots import churned_keys, current_network, current_subscribers, trailing
 from cxlens.sources import read_source

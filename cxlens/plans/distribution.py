@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens import schemas as S
 from cxlens.operators.mart import of_class
 from cxlens.operators.ranking import nearest_rank_percentiles
 from cxlens.operators.snapshots import current_network, current_subscribers

@@ -66,3 +66,27 @@ def test_refresh_signals_failure(spark):
     with pytest.raises(quality.QualityGateError):
         result.raise_for_status()
     assert result.report.where(~F.col("passed")).count() > 0
+
+
+def _clean_sources(spark):
+    from cxlens.sources.synth import generate
+    src = generate(spark, 3000, seed=5)
+    # generated tickets carry key, date and class; give them the remaining ticket columns
+    src["complaints"] = src["complaints"].select(
+        "msisdn", "dt", "sr_classification", F.monotonically_increasing_id().alias("ticket_id"),
+        F.to_timestamp_ntz(F.concat(F.col("dt").cast("string"), F.lit(" 09:00:00"))).alias("opened_at"),
+        F.to_timestamp_ntz(F.concat(F.col("dt").cast("string"), F.lit(" 09:30:00"))).alias("ingested_at"),
+        F.lit(None).cast("string").alias("note"))
+    return src
+
+
+def test_gated_refresh_keeps_previous_mart_on_failure(spark):
+    bad = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    first = pipeline.refresh(spark, _clean_sources(spark), gate_before_publish=True)
+    assert not first.failed
+    before = sorted(map(tuple, spark.table("marts.mart_cx_kpi_rollup").collect()), key=repr)
+    assert before
+    result = pipeline.refresh(spark, read_sources(spark, bad), gate_before_publish=True)
+    assert result.failed
+    after = sorted(map(tuple, spark.table("marts.mart_cx_kpi_rollup").collect()), key=repr)
+    assert after == before
