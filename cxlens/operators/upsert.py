@@ -1,20 +1,19 @@
 """Current-state tables maintained by upserting dated snapshots.
 
 The stored table is immutable per version: an upsert reads the current
-version and the new snapshot rows, keeps the newest row per key, writes a
-new version folder and re-points the catalog table at it.  A failed run
-leaves the previous version in place, and re-applying a snapshot gives the
-same table (a row only replaces the stored one when its date is later).
+version and the new snapshot rows, keeps the newest row per key and stores
+the result as the table's next version (see
+:func:`cxlens.sources.catalog.replace_table`).  A failed run leaves the
+previous version in place, and re-applying a snapshot gives the same table
+(a row only replaces the stored one when its date is later).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.sources.catalog import ensure_layer, table_location
+from cxlens.sources.catalog import ensure_layer, replace_table
 
 
 def latest_per_key(rows: DataFrame, key: str = "msisdn", version: str = "dt") -> DataFrame:
@@ -48,8 +47,4 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, layer: str, name: str
                             *[F.col(f"_best.{c}") for c in others]).select(*updates.columns)
     else:
         state = latest_per_key(updates.where(F.col(key).isNotNull()), key, version)
-    path = f"{table_location(spark, layer, name)}/v-{uuid.uuid4().hex[:12]}"
-    state.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    return spark.table(full)
+    return replace_table(spark, state, layer, name)

@@ -17,6 +17,7 @@ which exits with status 1 when a check fails.
 from __future__ import annotations
 
 import sys
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -111,7 +112,7 @@ def cx_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each source as a header CSV folder, read it back with its schema, and compare.
+    """Write each source as a header CSV folder below the new folder ``root``, read it back and compare.
 
     ``identical`` is multiset equality of all columns (nulls equal), checked
     with two ``exceptAll`` anti-joins that run distributed.
@@ -128,14 +129,21 @@ def export_csv(spark: SparkSession, sources: dict[str, DataFrame], root: str) ->
         one = F.lit(1).alias("_one")
         rows.append(written.select(one, "*").join(read.select(one, "*"), "_one")
                     .join(missing.select(one, "*"), "_one").join(extra.select(one, "*"), "_one")
-                    .select(F.lit(name).alias("table_name"), "rows_written", "rows_read",
-                            ((F.col("_m") == 0) & (F.col("_x") == 0)).alias("identical")))
+                    .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows_written",
+                            "rows_read", ((F.col("_m") == 0) & (F.col("_x") == 0)).alias("identical")))
     return _union(rows)
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the six sources as CSV below the warehouse and prove the round trip."""
-    return export_csv(spark, read_declared(spark, data_dir), f"{warehouse_root(spark)}/export/csv")
+def csv_export(spark: SparkSession, data_dir: str, layer: str = "export") -> DataFrame:
+    """Export the six sources as CSV and prove the round trip.
+
+    Each run writes a new export folder; the stored table ``export.csv_exports``
+    (table, folder, counts, identical) is replaced so it always names the
+    current export, which supersedes the earlier ones.
+    """
+    root = f"{warehouse_root(spark)}/export/csv/run-{uuid.uuid4().hex[:16]}"
+    report = replace_table(spark, export_csv(spark, read_declared(spark, data_dir), root), layer, "csv_exports")
+    return report.select("table_name", "rows_written", "rows_read", "identical")
 
 
 def main(argv: list[str]) -> int:

@@ -11,6 +11,7 @@ from cxlens import schemas as S
 from cxlens.functions import hash_uniform
 from cxlens.operators.snapshots import current_subscribers
 from cxlens.operators.upsert import upsert_latest
+from cxlens.sources.catalog import drop_table_entry
 from cxlens.sources import read_source
 
 
@@ -48,7 +49,7 @@ def subscriber_latest_snapshot(spark: SparkSession, data_dir: str, layer: str =
     distributed upsert.
     """
     subs = read_source(spark, data_dir, "subscribers")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    drop_table_entry(spark, layer, name)  # start from an empty state; earlier versions' files stay
     dates = [r["dt"] for r in subs.select("dt").distinct().orderBy("dt").collect()]
     state = None
     for d in dates:

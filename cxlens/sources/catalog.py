@@ -1,14 +1,18 @@
 """Layered tables: a ``raw`` layer of stored sources, ``staging`` views and a ``marts`` layer.
 
-Tables are stored as parquet with an explicit path below a warehouse root,
-so a later session can replace them (the session catalog may have
-forgotten them; a managed table would then refuse to overwrite its
-folder).  Views are recreated in each session.  Callers may prefix layer
-names to keep runs apart.
+Tables are external parquet tables below a warehouse root.  Replacing a
+table writes a new version folder and re-points the catalog entry at it:
+readers never see a half-written table, a failed write leaves the previous
+version in place, a job may read the table it replaces, and no earlier
+files are deleted (old versions are left for a retention policy to expire).
+Views are recreated in each session.  Callers may prefix layer names to
+keep runs apart.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.cxlens.warehouse"
@@ -38,18 +42,32 @@ def table_location(spark: SparkSession, layer: str, name: str, root: str | None
     return f"{root or warehouse_root(spark)}/{layer}/{name}"
 
 
+def drop_table_entry(spark: SparkSession, layer: str, name: str) -> None:
+    """Forget catalog entry ``layer.name`` (an external table: its files stay)."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return
+    kind = spark.catalog.getTable(f"{layer}.{name}").tableType
+    if kind != "EXTERNAL":
+        raise RuntimeError(f"{layer}.{name} is a {kind} table; refusing to replace it")
+    spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+
+
 def replace_table(spark: SparkSession, df: DataFrame, layer: str, name: str,
                   root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Create the layer if missing and fully replace ``layer.name`` with ``df``.
+    """Create the layer if missing and replace ``layer.name`` with ``df`` as a new version.
 
-    Returns the stored table.  ``df`` must not read the table it replaces.
+    Returns the stored table.
     """
     ensure_layer(spark, layer)
-    w = df.write.mode("overwrite").format("parquet").option(
-        "path", table_location(spark, layer, name, root))
+    path = f"{table_location(spark, layer, name, root)}/v-{uuid.uuid4().hex[:16]}"
+    w = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.saveAsTable(f"`{layer}`.`{name}`")
+    w.save(path)
+    drop_table_entry(spark, layer, name)
+    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
     return spark.table(f"`{layer}`.`{name}`")
 
 

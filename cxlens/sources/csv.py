@@ -32,8 +32,8 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of header CSV parts, replacing an earlier export."""
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    """Write ``df`` as a new folder of header CSV parts (the folder must not exist yet)."""
+    df.write.mode("errorifexists").options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -202,6 +202,6 @@ def generate(spark: SparkSession, n: int = 5000, seed: int = 42, **kw) -> dict[s
 
 
 def write_sources(sources: dict[str, DataFrame], out_dir: str) -> None:
-    """Write generated sources as ``<out_dir>/<name>.parquet`` folders, replacing earlier ones."""
+    """Write generated sources as new ``<out_dir>/<name>.parquet`` folders (they must not exist yet)."""
     for name, df in sources.items():
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")

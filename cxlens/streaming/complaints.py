@@ -91,27 +91,32 @@ def read_tickets(spark: SparkSession, target: str) -> DataFrame:
 def daily_technical_counts(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str,
                            lateness_hours: float = 48.0, value: str = TECHNICAL,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep ``root/daily`` (dt, technical_tickets, technical_complainants) up to date as tickets arrive.
+    """Keep daily technical ticket and complainant counts up to date as tickets arrive.
 
     ``root/counted`` holds the counted tickets; each micro-batch adds its
-    new on-time technical tickets there and recomputes the daily rows of
-    the dates it touched, replacing those date partitions only.
+    new on-time technical tickets there, recomputes the daily rows of every
+    date its tickets fall on, and appends them to the changelog
+    ``root/daily`` tagged with the batch id.  :func:`read_daily` takes each
+    date's row from its latest batch.  A replayed batch recomputes the same
+    rows, so replays and restarts never double count, and nothing is
+    rewritten in place.
     """
     counted, daily = f"{root}/counted", f"{root}/daily"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tickets = on_time(batch, lateness_hours).where(F.col("sr_classification") == F.lit(value)).select(
             "ticket_id", "dt", "msisdn")
-        new = _append_new(spark, tickets, counted)
-        dates = [r["dt"] for r in new.select("dt").distinct().collect()]
+        _append_new(spark, tickets, counted)
+        # dates of the whole batch, not only of its new tickets: a replay after
+        # a failure between the two writes still refreshes them
+        dates = [r["dt"] for r in tickets.select("dt").distinct().collect()]
         if not dates:
             return
         touched = spark.read.parquet(counted).where(F.col("dt").isin(dates))
         per_key = touched.groupBy("dt", "msisdn").agg(F.count(F.lit(1)).alias("_n"))
         rows = per_key.groupBy("dt").agg(F.sum("_n").alias("technical_tickets"),
                                          F.count("msisdn").alias("technical_complainants"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt").parquet(daily))
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(daily)
 
     w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -119,7 +124,11 @@ def daily_technical_counts(spark: SparkSession, feed: DataFrame, root: str, chec
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/daily").select("dt", "technical_tickets", "technical_complainants")
+    """Current daily rows: per date, the row written by the latest batch."""
+    changes = spark.read.parquet(f"{root}/daily")
+    latest = changes.groupBy("dt").agg(F.max(F.struct("batch_id", "technical_tickets",
+                                                      "technical_complainants")).alias("_r"))
+    return latest.select("dt", "_r.technical_tickets", "_r.technical_complainants")
 
 
 def _hourly(df: DataFrame, event: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Streaming per-site data usage: network data rows joined to the location table.
 
 Each micro-batch joins its rows to the static location table and reduces
-them to partial sums per (site, msisdn), written under the batch id with
-overwrite so a replayed batch replaces its own output.  The per-site result
-is a batch aggregation of the partials, which also gives the exact number
-of distinct subscribers per site.
+them to partial sums per (site, msisdn), written once per batch id: a
+replayed batch whose partials were already committed writes nothing, and
+partials of an attempt that did not commit are never read.  The per-site
+result is a batch aggregation of the committed partials, which also gives
+the exact number of distinct subscribers per site.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +42,45 @@ def site_usage_partials(spark: SparkSession, feed: DataFrame, location: DataFram
             F.sum("data_traffic").alias("traffic"),
             F.sum("dl_throughput_4g").alias("tput_sum"),
             F.count("dl_throughput_4g").alias("tput_n"))
-        part.write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+        base = f"{partials}/batch_id={batch_id}"
+        if _committed_attempts(spark, base):
+            return
+        part.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:16]}")
 
     w = joined.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed_attempts(spark: SparkSession, base: str) -> list[str]:
+    """Attempt folders below ``base`` whose write job committed (a _SUCCESS marker)."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for st in fs.listStatus(p):
+        if st.isDirectory() and fs.exists(hadoop_path(st.getPath(), "_SUCCESS")):
+            out.append(st.getPath().toString())
+    return sorted(out)[:1]
+
+
 def site_usage(spark: SparkSession, partials: str) -> DataFrame:
-    """Per-site rows, distinct subscribers, data GB and mean 4G throughput from the partials."""
-    p = spark.read.parquet(partials)
+    """Per-site rows, distinct subscribers, data GB and mean 4G throughput from the committed partials."""
+    fs, root = _fs(spark, partials)
+    paths = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            if st.isDirectory():
+                paths += _committed_attempts(spark, st.getPath().toString())
+    schema = ("site_id string, msisdn string, rows bigint, traffic double, tput_sum double, tput_n bigint")
+    p = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     per_key = p.groupBy("site_id", "msisdn").agg(
         F.sum("rows").alias("rows"), F.sum("traffic").alias("traffic"),
         F.sum("tput_sum").alias("tput_sum"), F.sum("tput_n").alias("tput_n"))
