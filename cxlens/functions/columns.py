@@ -73,3 +73,20 @@ def hash_uniform(seed: int, *cols: str | Column) -> Column:
     """
     h = F.xxhash64(F.lit(seed), *[_col(c) for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+# Full-width ASCII forms U+FF01..U+FF5E map to U+0021..U+007E (a fixed offset), and the
+# ideographic space U+3000 to a space.
+_FULL_WIDTH = "".join(chr(0xFF01 + i) for i in range(94)) + "　"
+_HALF_WIDTH = "".join(chr(0x21 + i) for i in range(94)) + " "
+
+
+def canonical_text(c: str | Column) -> Column:
+    """Text with full-width letters made ASCII, Unicode white-space runs made one space, and trimmed."""
+    t = F.translate(_col(c), _FULL_WIDTH, _HALF_WIDTH)
+    return F.trim(F.regexp_replace(t, r"(?U)\s+", " "))
+
+
+def repaired_key(c: str | Column) -> Column:
+    """A subscriber key with every white-space character and '+' removed."""
+    return F.regexp_replace(_col(c), r"(?U)[\s+]", "")
