@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cxlens.operators.sequence import running_count, with_previous
+from cxlens.operators.sequence import bucketed_unique, linked
 from cxlens.schemas import TECHNICAL
 
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -42,18 +42,16 @@ def counts_by(tickets: DataFrame, dims: list[str]) -> DataFrame:
 
 def gaps(tickets: DataFrame) -> DataFrame:
     """Each ticket with the previous ticket of the same key (order: opened_at, ticket_id)."""
-    t = deduplicate(tickets.where(F.col("msisdn").isNotNull()))
-    return with_previous(t, "msisdn", "opened_at", "ticket_id")
+    t = bucketed_unique(tickets.where(F.col("msisdn").isNotNull()), "msisdn", "opened_at", "ticket_id")
+    return linked(t, "msisdn", "opened_at", "ticket_id")
 
 
 def episodes(tickets: DataFrame, quiet_hours: float = 72.0, value: str = TECHNICAL) -> DataFrame:
     """Group each key's tickets into episodes split by quiet gaps longer than ``quiet_hours``."""
-    g = gaps(tickets)
-    g = g.withColumn("_new", F.col("_prev_time").isNull()
-                     | (micros_between("_prev_time", "opened_at") > F.lit(int(quiet_hours * MICROS_PER_HOUR))))
-    numbered = running_count(g, "msisdn", "opened_at", "ticket_id", "_new", "_episode")
-    return numbered.groupBy("msisdn", "_episode").agg(
+    t = bucketed_unique(tickets.where(F.col("msisdn").isNotNull()), "msisdn", "opened_at", "ticket_id")
+    numbered = linked(t, "msisdn", "opened_at", "ticket_id", int(quiet_hours * MICROS_PER_HOUR))
+    return numbered.groupBy("msisdn", "_seq").agg(
         F.min("opened_at").alias("episode_start"),
         F.max("opened_at").alias("episode_end"),
         F.count(F.lit(1)).alias("tickets"),
-        F.count_if(is_technical(value)).alias("technical_tickets")).drop("_episode")
+        F.count_if(is_technical(value)).alias("technical_tickets")).drop("_seq")

@@ -120,10 +120,12 @@ def site_of(k: Column) -> Column:
 class Generator:
     def __init__(self, spark: SparkSession, n: int = 5000, seed: int = 42, end_date: dt.date = S.END_DATE,
                  n_sites: int = 50, coverage: float = 0.95, complaint_rate: float = 0.12,
-                 churn_rate: float = 0.08, partitions: int | None = None):
+                 churn_rate: float = 0.08, partitions: int | None = None,
+                 ticket_details: bool = False, hot_key_share: float = 0.0):
         self.spark, self.n, self.seed, self.end = spark, n, seed, end_date
         self.n_sites, self.coverage = n_sites, coverage
         self.complaint_rate, self.churn_rate = complaint_rate, churn_rate
+        self.ticket_details, self.hot_key_share = ticket_details, hot_key_share
         self.partitions = partitions or max(1, spark.sparkContext.defaultParallelism)
 
     def _range(self, count: int) -> DataFrame:
@@ -176,13 +178,32 @@ class Generator:
             round_to(between(self._u("tp5g"), 50, 300), 2).alias("dl_throughput_5g"))
 
     def complaints(self) -> DataFrame:
+        """Tickets; with ``ticket_details`` also ticket_id, opened_at, ingested_at and an empty note.
+
+        ``hot_key_share`` of the tickets go to one subscriber (a skewed key).
+        Tickets are opened at a uniform second of their day and arrive
+        within an hour mostly, within a day or up to ten days late otherwise.
+        """
         k = int(self.n * self.complaint_rate)
         lo, _ = S.complaint_window(self.end)
         who = integers(self._u("complainant"), 0, self.n)
-        return self._range(k).select(
-            msisdn_of(who, self.n, self.seed).alias("msisdn"),
-            shift_days(lo, integers(self._u("complaint.day"), 0, S.COMPLAINT_WINDOW_DAYS + 1)).alias("dt"),
-            choice(self._u("class"), CLASS_WEIGHTS).alias("sr_classification"))
+        if self.hot_key_share > 0:
+            who = F.when(self._u("hot") < F.lit(self.hot_key_share), F.lit(0).cast("long")).otherwise(who)
+        day = shift_days(lo, integers(self._u("complaint.day"), 0, S.COMPLAINT_WINDOW_DAYS + 1))
+        cols = [msisdn_of(who, self.n, self.seed).alias("msisdn"), day.alias("dt"),
+                choice(self._u("class"), CLASS_WEIGHTS).alias("sr_classification")]
+        if not self.ticket_details:
+            return self._range(k).select(*cols)
+        opened = F.timestamp_add("SECOND", integers(self._u("opened.s"), 0, 86400),
+                                 F.to_timestamp_ntz(day.cast("string")))
+        lag_u = self._u("lag.kind")
+        lag_s = (F.when(lag_u < 0.90, integers(self._u("lag.s"), 0, 3600))
+                 .when(lag_u < 0.98, integers(self._u("lag.s"), 3600, 86400))
+                 .otherwise(integers(self._u("lag.s"), 2 * 86400, 10 * 86400)))
+        return self._range(k).select("id", *cols, opened.alias("opened_at")).select(
+            "msisdn", "dt", "sr_classification", F.col("id").alias("ticket_id"), "opened_at",
+            F.timestamp_add("SECOND", lag_s, F.col("opened_at")).alias("ingested_at"),
+            F.lit(None).cast("string").alias("note"))
 
     def churn_label(self) -> DataFrame:
         k = int(self.n * self.churn_rate)
@@ -197,7 +218,10 @@ class Generator:
 
 
 def generate(spark: SparkSession, n: int = 5000, seed: int = 42, **kw) -> dict[str, DataFrame]:
-    """The six generated sources for ``n`` subscribers (complaints carry msisdn, dt and class only)."""
+    """The six generated sources for ``n`` subscribers.
+
+    Complaints carry msisdn, dt and class only unless ``ticket_details=True``.
+    """
     return Generator(spark, n, seed, **kw).sources()
 
 

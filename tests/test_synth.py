@@ -52,3 +52,16 @@ def test_generated_data_passes_the_checks(spark):
     report = check_report(staged, m).collect()
     assert len(report) == 18
     assert all(r["passed"] for r in report), [r for r in report if not r["passed"]]
+
+
+def test_ticket_details_and_hot_key(spark):
+    from cxlens import schemas as S
+    n = 5000
+    t = generate(spark, n, seed=4, complaint_rate=2.0, ticket_details=True, hot_key_share=1 / 3)["complaints"]
+    assert t.schema == S.COMPLAINTS or [f.name for f in t.schema] == S.COMPLAINTS.fieldNames()
+    k = int(n * 2.0)
+    assert t.count() == k == t.select("ticket_id").distinct().count()
+    top = t.groupBy("msisdn").count().orderBy(F.col("count").desc()).first()["count"]
+    assert abs(top - k / 3) <= 4 * math.sqrt(k * (1 / 3) * (2 / 3)) + 5
+    bad = t.where((F.col("ingested_at") < F.col("opened_at")) | (F.to_date("opened_at") != F.col("dt"))).count()
+    assert bad == 0
