@@ -58,6 +58,36 @@ def complaint_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         "msisdn", "repaired_msisdn", "rows", "tickets")
 
 
+# Canonical site ids: SITE_ followed by four digits.
+CANONICAL_SITE = r"^SITE_[0-9]{4}$"
+
+
+def canonical_site(c) -> F.Column:
+    """The canonical site id of a site text, or null when it is no variant of one.
+
+    Blanks, Unicode spaces and full-width letters are normalised, case is
+    folded, a hyphen or blank may stand for the underscore, and the number
+    is zero-padded to four digits.
+    """
+    t = F.upper(canonical_text(c))
+    digits = F.regexp_extract(t, r"^SITE[-_ ]?([0-9]{1,4})$", 1)
+    return F.when(digits != "", F.concat(F.lit("SITE_"), F.lpad(digits, 4, "0")))
+
+
+def site_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-canonical site text of each site column, with its canonical id and rows.
+
+    Variants split KPI groups by site, so these are the candidates for a
+    site-cleansing rule.
+    """
+    loc = read_source(spark, data_dir, "device_location")
+    cells = loc.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in S.SITE_COLUMNS])).alias("x"))
+    bad = cells.select("x.*").where(F.col("value").isNotNull() & ~F.col("value").rlike(CANONICAL_SITE))
+    return bad.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")).select(
+        "column_name", "value", canonical_site("value").alias("canonical"), "rows")
+
+
 def _duck_canonical(c: str) -> str:
     ws = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
     half = _HALF_WIDTH.replace("'", "''")
@@ -92,3 +122,12 @@ with k as (
 select msisdn, repaired_msisdn, rows, tickets from r
 where exists (select 1 from subscribers s where s.msisdn = r.repaired_msisdn)
 """
+
+SITE_ID_VARIANTS_SQL = "\nunion all\n".join(f"""
+select '{c}' as column_name, value,
+       case when regexp_extract(upper({_duck_canonical('value')}), '^SITE[-_ ]?([0-9]{{1,4}})$', 1) <> ''
+            then 'SITE_' || lpad(regexp_extract(upper({_duck_canonical('value')}), '^SITE[-_ ]?([0-9]{{1,4}})$', 1),
+                                 4, '0') end as canonical,
+       rows
+from (select {c} as value, count(*) as rows from device_location
+      where {c} is not null and not regexp_full_match({c}, 'SITE_[0-9]{{4}}') group by {c}) v""" for c in S.SITE_COLUMNS)

@@ -9,6 +9,7 @@ from tests.compare import compare
 CASES = [
     ("category_variants", cleansing.category_variants, cleansing.CATEGORY_VARIANTS_SQL),
     ("complaint_key_repair", cleansing.complaint_key_repair, cleansing.COMPLAINT_KEY_REPAIR_SQL),
+    ("site_id_variants", cleansing.site_id_variants, cleansing.SITE_ID_VARIANTS_SQL),
 ]
 
 
@@ -27,3 +28,10 @@ def test_normalisation_of_odd_text(spark):
     got = df.select(canonical_text("v").alias("c"), repaired_key("k").alias("r")).collect()
     assert [(r["c"], r["r"]) for r in got] == [("Smart phone", "966512345678"), ("SOHO", "966512345678"),
                                                ("", None)]
+
+
+def test_canonical_site(spark):
+    # made-up site texts for the test
+    rows = [("site_0003",), (" SITE_0001",), ("SITE-0004",), ("",), ("SITE 7",), ("DOWNTOWN",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "v string").select(cleansing.canonical_site("v")).collect()]
+    assert got == ["SITE_0003", "SITE_0001", "SITE_0004", None, "SITE_0007", None]
