@@ -70,7 +70,10 @@ def nearest_rank_percentiles(df: DataFrame, value: str, group_by: list[str],
     Output: the group columns, ``n`` and one column per quantile name.
     """
     v = df.where(F.col(value).isNotNull()).select(*group_by, value)
-    ranked = with_positions(v, [F.col(value).asc()], group_by)
+    # a hash of the row breaks ties, so a value repeated by many rows is still
+    # spread over several sort partitions; ties never change the value at a position
+    v = v.withColumn("_tie", F.xxhash64(*group_by, value, F.monotonically_increasing_id()))
+    ranked = with_positions(v, [F.col(value).asc(), F.col("_tie").asc()], group_by)
     def target(q: float):
         # exact decimal arithmetic: a double q * n can land just above an integer
         return F.ceil(F.lit(repr(q)).cast("decimal(20,10)") * F.col("_group_rows"))
