@@ -1,7 +1,7 @@
-"""Snapshot alignment: pick each source at its own reference date.
+"""Snapshot alignment: pick each source at its own snapshot date.
 
 Every dated source keeps history (stale deliveries of an earlier run also
-arrive).  All reference dates derive from one end date, and the filters are
+arrive).  All snapshot dates derive from one end date, and the filters are
 plain date predicates, so they reach the parquet scan (and prune ``dt``
 partitions when the sources are stored partitioned by date).
 """
@@ -17,7 +17,7 @@ from cxlens import schemas as S
 
 
 def calendar(spark: SparkSession, end_date: dt.date = S.END_DATE) -> DataFrame:
-    """The reference dates of each source for an end date: (source, start_dt, end_dt)."""
+    """The snapshot dates of each source for an end date: (source, start_dt, end_dt)."""
     lo, hi = S.complaint_window(end_date)
     rows = [
         ("subscribers", S.base_date(end_date), S.base_date(end_date)),
@@ -41,7 +41,7 @@ def trailing(df: DataFrame, end_date: dt.date = S.END_DATE, days: int = S.COMPLA
 
 
 def align(sources: dict[str, DataFrame], end_date: dt.date = S.END_DATE) -> dict[str, DataFrame]:
-    """Each source at its own reference date; the location table has no date and passes through."""
+    """Each source at its own snapshot date; the location table has no date and passes through."""
     out = dict(sources)
     out["subscribers"] = on_date(sources["subscribers"], S.base_date(end_date))
     out["network_voice"] = on_date(sources["network_voice"], S.network_date(end_date))

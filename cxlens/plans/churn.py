@@ -92,7 +92,8 @@ def churned_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("churned_share", safe_ratio("churned_arpu", "total_arpu"))
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 _LABELLED = """(select s.*, exists (select 1 from churn_label c where c.msisdn = s.msisdn
                                      and c.dt = date '2025-05-31') as churned

@@ -165,7 +165,8 @@ def note_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"), F.sum("_occ").alias("occurrences"))
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 _DEDUP = "(select * from complaints qualify row_number() over (partition by ticket_id) = 1)"
 

@@ -46,7 +46,8 @@ def approx_daily_complainants(spark: SparkSession, data_dir: str, rsd: float = 0
     return t.groupBy("dt").agg(F.approx_count_distinct("msisdn", rsd).cast("double").alias("estimated_complainants"))
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 _TRAFFIC = """(select s.screen_type, d.data_traffic
    from (select distinct msisdn, screen_type from subscribers where dt = date '2025-05-01') s

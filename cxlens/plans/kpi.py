@@ -89,8 +89,8 @@ def subscriber_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub.select("msisdn", "dt", days.alias("tenure_days"), tenure_bucket(days).alias("tenure_bucket"))
 
 
-# Reference SQL (DuckDB, tables registered under their source names) for the
-# jobs above; tests compare the Spark results with these.
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 _TENURE_CASE = """case
         when date_diff('day', s.line_subscription_date, s.dt) <= 30 then 'Less than 1 Month'

@@ -243,7 +243,8 @@ def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(spark, read_sources(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 def _unique_sql(t: str) -> str:
     return f"""

@@ -2,14 +2,14 @@
 
 ``refresh`` loads the six sources into the raw layer, publishes the staging
 views over them, rebuilds and stores the KPI mart, evaluates the 18 declared
-checks and writes the report.  As in the original daily pipeline, the mart
-is replaced before the checks run; the run then ends as failed when a check
-failed (see :meth:`RefreshResult.raise_for_status`).  Use
-``cxlens.plans.quality.gate`` before publishing to stop a refresh instead.
+checks and writes the report.  By default the mart is published first and
+tested afterwards; the run then ends as failed when a check failed (see
+:meth:`RefreshResult.raise_for_status`).  Pass ``gate_before_publish=True``
+to publish the mart only after every check passed.
 
 Run from the command line::
 
-    python -m cxlens.plans.pipeline <data_dir>
+    python -m cxlens.plans.refresh <data_dir>
 
 which exits with status 1 when a check fails.
 """
@@ -85,9 +85,9 @@ class RefreshResult:
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], gate_before_publish: bool = False) -> RefreshResult:
     """Full refresh: raw tables, staging views, stored mart, then the 18 checks and their report.
 
-    By default the mart is replaced before the checks run, as in the
-    original daily pipeline, so a failing check leaves the new mart
-    published and the run ends as failed.  With ``gate_before_publish`` the
+    By default the mart is replaced before the checks run (publish, then
+    test), so a failing check leaves the new mart published and the run
+    ends as failed.  With ``gate_before_publish`` the
     checks run on the staged views and the unpublished mart first, and the
     stored mart is replaced only when every check passed.
     """
@@ -159,7 +159,8 @@ def main(argv: list[str]) -> int:
     return 0
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 RAW_LOAD_SQL = "\nunion all\n".join(
     f"select '{t}' as table_name, count(*) as row_count from {t}" for t in S.SOURCES)

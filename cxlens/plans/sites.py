@@ -182,7 +182,8 @@ def approx_distinct_subscribers_by_site(spark: SparkSession, data_dir: str, rsd:
         F.approx_count_distinct("msisdn", rsd).cast("double").alias("estimated_subscribers"))
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 _SUBS_SITES = """(
     select s.*, l.site_id from (select distinct * from subscribers where dt = date '2025-05-01') s

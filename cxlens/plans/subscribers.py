@@ -15,7 +15,7 @@ from cxlens.sources.catalog import drop_table_entry
 from cxlens.sources import read_source
 
 
-def _reference_flag(table: str, end_date: dt.date) -> F.Column:
+def _expected_date_flag(table: str, end_date: dt.date) -> F.Column:
     if table == "complaints":
         lo, hi = S.complaint_window(end_date)
         return F.col("dt").between(F.lit(lo), F.lit(hi))
@@ -34,7 +34,7 @@ def snapshot_inventory(spark: SparkSession, data_dir: str, end_date: dt.date = S
         per_key = read_source(spark, data_dir, t).groupBy("dt", "msisdn").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(per_key.groupBy("dt").agg(F.sum("_n").alias("rows"), F.count("msisdn").alias("distinct_keys"))
                      .select(F.lit(t).alias("table_name"), "dt", "rows", "distinct_keys",
-                             _reference_flag(t, end_date).alias("in_reference")))
+                             _expected_date_flag(t, end_date).alias("in_reference")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -99,7 +99,8 @@ def subscriber_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01
     return sample(current_subscribers(read_source(spark, data_dir, "subscribers")), fraction, seed)
 
 
-# Reference SQL (DuckDB, tables registered under their source names).
+# Equivalent SQL for DuckDB over the same tables (registered under their source
+# names); the tests check the jobs above against it.
 
 def _inventory_part(t: str) -> str:
     flag = ("dt between date '2025-05-31' and date '2025-06-30'" if t == "complaints" else

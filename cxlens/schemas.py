@@ -1,4 +1,4 @@
-"""Declared schemas, category lists and reference dates of the sources."""
+"""Declared schemas, category lists and snapshot dates of the sources."""
 
 from __future__ import annotations
 

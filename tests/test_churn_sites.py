@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[x[0] for x in CASES])
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, which):
+def test_matches_equivalent_sql(spark, name, job, sql, which):
     path = os.path.join(os.environ["TEST_DATA_DIR"], which)
     ok, msg = compare(job(spark, path), sql, path)
     assert ok, msg

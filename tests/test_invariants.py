@@ -36,7 +36,7 @@ def test_repeated_tickets_change_nothing(sources):
     assert _rows(mart.kpi_rollup(again)) == _rows(mart.kpi_rollup(sources))
 
 
-def test_aligned_equals_plain_on_reference_dates(sources):
+def test_aligned_equals_plain_on_snapshot_dates(sources):
     assert _rows(mart.kpi_rollup(align(sources))) == _rows(mart.kpi_rollup(sources))
 
 

@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from cxlens.plans import pipeline, quality
+from cxlens.plans import quality
+from cxlens.plans import refresh as rf
 from cxlens.sources import read_sources
 from cxlens.sources.csv import read_csv, write_csv
 from tests.compare import compare
@@ -30,7 +31,7 @@ def test_csv_read_fails_on_bad_value(spark, tmp_path):
 
 def test_csv_export_identical(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    rows = {r["table_name"]: r for r in pipeline.csv_export(spark, path).collect()}
+    rows = {r["table_name"]: r for r in rf.csv_export(spark, path).collect()}
     assert set(rows) == {"subscribers", "device_location", "network_voice", "network_data",
                          "complaints", "churn_label"}
     assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows.values())
@@ -41,18 +42,18 @@ def test_raw_load_counts_and_rerun(spark):
     sql = "\nunion all\n".join(f"select '{t}' as table_name, count(*) as row_count from {t}"
                                for t in ["subscribers", "device_location", "network_voice", "network_data",
                                          "complaints", "churn_label"])
-    ok, msg = compare(pipeline.raw_load(spark, path), sql, path)
+    ok, msg = compare(rf.raw_load(spark, path), sql, path)
     assert ok, msg
-    ok, msg = compare(pipeline.raw_load(spark, path), sql, path)
+    ok, msg = compare(rf.raw_load(spark, path), sql, path)
     assert ok, msg
 
 
 def test_refresh_report_equals_check_suite_and_is_idempotent(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    first = sorted(map(tuple, pipeline.cx_refresh(spark, path).collect()))
-    again = sorted(map(tuple, pipeline.cx_refresh(spark, path).collect()))
+    first = sorted(map(tuple, rf.cx_refresh(spark, path).collect()))
+    again = sorted(map(tuple, rf.cx_refresh(spark, path).collect()))
     assert first == again
-    ok, msg = compare(pipeline.cx_refresh(spark, path), quality.CHECK_SUITE_SQL, path)
+    ok, msg = compare(rf.cx_refresh(spark, path), quality.CHECK_SUITE_SQL, path)
     assert ok, msg
     assert spark.table("marts.mart_cx_kpi_rollup").count() > 0
     assert spark.table("staging.stg_complaints").columns == ["msisdn", "dt", "sr_classification"]
@@ -60,7 +61,7 @@ def test_refresh_report_equals_check_suite_and_is_idempotent(spark):
 
 def test_refresh_signals_failure(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    result = pipeline.refresh(spark, read_sources(spark, path))
+    result = rf.refresh(spark, read_sources(spark, path))
     assert result.failed
     import pytest
     with pytest.raises(quality.QualityGateError):
@@ -82,11 +83,11 @@ def _clean_sources(spark):
 
 def test_gated_refresh_keeps_previous_mart_on_failure(spark):
     bad = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    first = pipeline.refresh(spark, _clean_sources(spark), gate_before_publish=True)
+    first = rf.refresh(spark, _clean_sources(spark), gate_before_publish=True)
     assert not first.failed
     before = sorted(map(tuple, spark.table("marts.mart_cx_kpi_rollup").collect()), key=repr)
     assert before
-    result = pipeline.refresh(spark, read_sources(spark, bad), gate_before_publish=True)
+    result = rf.refresh(spark, read_sources(spark, bad), gate_before_publish=True)
     assert result.failed
     after = sorted(map(tuple, spark.table("marts.mart_cx_kpi_rollup").collect()), key=repr)
     assert after == before
