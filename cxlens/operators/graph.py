@@ -70,14 +70,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         rb = _maybe_broadcast(r.select(F.col("id").alias("src"), F.col("rank").alias("_r")), n)
         contrib = trans.join(rb, "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("_r") * F.col("_p")).alias("_c"))
+        # the rank mass of vertices without successors: a scalar subquery, no join
         dangling = r.join(vflags_b, "id").agg(
-            F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)).alias("_d")).select(
-            F.lit(1).alias("_one"), "_d")
-        base = vflags_b.select("id").join(contrib, "id", "left").withColumn("_one", F.lit(1))
-        # the dangling mass is one row: a broadcast of proven size
-        return base.join(F.broadcast(dangling), "_one").select(
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))).scalar()
+        base = vflags_b.select("id").join(contrib, "id", "left")
+        return base.select(
             "id", (F.lit((1.0 - damping) / n)
-                   + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.col("_d") / F.lit(float(n))))
+                   + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + dangling / F.lit(float(n))))
             .alias("rank"))
 
     done = 0

@@ -79,23 +79,16 @@ def complaint_episodes(spark: SparkSession, data_dir: str, quiet_hours: float =
     return C.episodes(_tickets(spark, data_dir), quiet_hours)
 
 
-def _ticket_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = C.deduplicate(_tickets(spark, data_dir))
-    per_key = t.where(F.col("msisdn").isNotNull()).groupBy("msisdn").agg(F.count(F.lit(1)).alias("tickets"))
-    total = t.agg(F.count(F.lit(1)).alias("_total"))
-    return per_key, total
-
-
 def top_complainants(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` keys with the most distinct tickets and their share of all tickets."""
-    per_key, total = _ticket_counts(spark, data_dir)
-    top = per_key.orderBy(F.col("tickets").desc(), F.col("msisdn").asc()).limit(n)
-    ranked = top.select(F.row_number().over(Window.orderBy(F.col("tickets").desc(), F.col("msisdn").asc()))
-                        .cast("int").alias("rank"), "msisdn", "tickets", F.lit(1).alias("_one"))
-    # the total is a single row: a broadcast of proven size
-    tot = F.broadcast(total.withColumn("_one", F.lit(1)))
-    return ranked.join(tot, "_one").select(
-        "rank", "msisdn", "tickets", (F.col("tickets") / F.col("_total")).alias("share"))
+    t = C.deduplicate(_tickets(spark, data_dir))
+    per_key = t.where(F.col("msisdn").isNotNull()).groupBy("msisdn").agg(F.count(F.lit(1)).alias("tickets"))
+    # the total is a scalar subquery: computed once, no join
+    total = t.agg(F.count(F.lit(1))).scalar()
+    order = [F.col("tickets").desc(), F.col("msisdn").asc()]
+    top = per_key.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "msisdn", "tickets",
+                      (F.col("tickets") / total).alias("share"))
 
 
 def approx_heavy_complainants(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
@@ -107,9 +100,8 @@ def approx_heavy_complainants(spark: SparkSession, data_dir: str, support: float
     """
     t = C.deduplicate(_tickets(spark, data_dir)).where(F.col("msisdn").isNotNull())
     per_key = t.groupBy("msisdn").agg(F.count(F.lit(1)).alias("_n"))
-    total = F.broadcast(t.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1)))
-    return (per_key.withColumn("_one", F.lit(1)).join(total, "_one")
-            .where(F.col("_n") >= F.lit(support) * F.col("_total"))
+    total = t.agg(F.count(F.lit(1))).scalar()
+    return (per_key.where(F.col("_n") >= F.lit(support) * total)
             .select("msisdn", F.col("_n").cast("double").alias("estimated_tickets")))
 
 

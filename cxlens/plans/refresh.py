@@ -122,15 +122,13 @@ def export_csv(spark: SparkSession, sources: dict[str, DataFrame], root: str) ->
         path = f"{root.rstrip('/')}/{name}"
         write_csv(df, path)
         back = read_csv(spark, path, S.SOURCE_SCHEMAS[name])
-        written = df.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-        missing = df.exceptAll(back).limit(1).agg(F.count(F.lit(1)).alias("_m"))
-        extra = back.exceptAll(df).limit(1).agg(F.count(F.lit(1)).alias("_x"))
-        one = F.lit(1).alias("_one")
-        rows.append(written.select(one, "*").join(read.select(one, "*"), "_one")
-                    .join(missing.select(one, "*"), "_one").join(extra.select(one, "*"), "_one")
-                    .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows_written",
-                            "rows_read", ((F.col("_m") == 0) & (F.col("_x") == 0)).alias("identical")))
+        # each figure is a scalar subquery over the written or read-back rows
+        read = back.agg(F.count(F.lit(1))).scalar()
+        missing = df.exceptAll(back).limit(1).agg(F.count(F.lit(1))).scalar()
+        extra = back.exceptAll(df).limit(1).agg(F.count(F.lit(1))).scalar()
+        rows.append(df.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows_written",
+            read.alias("rows_read"), ((missing == 0) & (extra == 0)).alias("identical")))
     return _union(rows)
 
 

@@ -84,13 +84,11 @@ def site_drop_outliers(spark: SparkSession, data_dir: str, min_measured: int = 3
                        threshold: float = 3.0) -> DataFrame:
     """Sites whose mean 2G drop ratio lies more than ``threshold`` population standard deviations above the site mean."""
     sites = _voice_by_site(spark, data_dir, min_measured)
-    # one row of site statistics: a broadcast of proven size
-    stats = F.broadcast(sites.agg(
-        F.avg("avg_call_drop_2g").alias("_mu"), F.stddev_pop("avg_call_drop_2g").alias("_sigma"),
-        F.count(F.lit(1)).alias("_sites")).withColumn("_one", F.lit(1)))
-    j = sites.withColumn("_one", F.lit(1)).join(stats, "_one")
-    z = (F.col("avg_call_drop_2g") - F.col("_mu")) / F.col("_sigma")
-    return (j.where((F.col("_sites") >= 2) & (F.col("_sigma") > 0)).withColumn("z_score", z)
+    # the statistics over all sites are one scalar subquery: computed once, no join
+    stats = sites.agg(F.struct(F.avg("avg_call_drop_2g").alias("mu"), F.stddev_pop("avg_call_drop_2g").alias("sigma"),
+                               F.count(F.lit(1)).alias("n"))).scalar()
+    z = (F.col("avg_call_drop_2g") - stats["mu"]) / stats["sigma"]
+    return (sites.where((stats["n"] >= 2) & (stats["sigma"] > 0)).withColumn("z_score", z)
             .where(F.col("z_score") > threshold)
             .select("site_id", "measured", "avg_call_drop_2g", "z_score"))
 

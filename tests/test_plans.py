@@ -57,3 +57,9 @@ def test_no_python_in_hot_queries(spark, sf001):
     for fn in (kpi.build_mart, complaints.complaint_episodes, complaints.tickets_by_segment,
                complaints.note_term_frequency, sites.kpi_by_site, churn.churn_by_complaint_status):
         assert "EvalPython" not in _plan(fn(spark, sf001)), fn.__name__
+
+
+def test_totals_use_scalar_subqueries_not_cross_joins(spark, sf001, no_broadcast):
+    for fn in (complaints.top_complainants, complaints.approx_heavy_complainants, sites.site_drop_outliers):
+        plan = _plan(fn(spark, sf001))
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, fn.__name__
