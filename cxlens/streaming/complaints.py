@@ -141,12 +141,18 @@ def _hourly(df: DataFrame, event: str) -> DataFrame:
 
 
 def hourly_class_windows(feed: DataFrame, sink: str, checkpoint: str, lateness_hours: float = 48.0,
-                         disorder_hours: float = 24.0, available_now: bool = True) -> StreamingQuery:
+                         disorder_hours: float = 24.0, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Hourly event-time windows of tickets per class, emitted when closed, into a parquet sink.
 
     The watermark trails the newest opening time by ``lateness_hours`` plus
     ``disorder_hours`` (how far arrival may stray from ``ingested_at``
     order across micro-batches), so no on-time ticket is ever behind it.
+
+    ``state_partitions`` sets how many partitions hold the deduplication and
+    window state (fixed in the checkpoint at the first start; size it to the
+    ticket volume).  The query runs on its own copy of the session settings,
+    so the caller's session is left unchanged.
     """
     events = on_time(feed, lateness_hours).withColumn("_event", ntz_to_instant("opened_at"))
     delay = f"{int((lateness_hours + disorder_hours) * 60)} minutes"
@@ -154,7 +160,15 @@ def hourly_class_windows(feed: DataFrame, sink: str, checkpoint: str, lateness_h
     w = (_hourly(deduped, "_event").writeStream.format("parquet").option("path", sink)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    if state_partitions is None:
+        return w.start()
+    conf = feed.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def final_hourly_windows(spark: SparkSession, sink: str, landing: str, lateness_hours: float = 48.0) -> DataFrame:
