@@ -1,0 +1,32 @@
+"""Joining rows to per-key facts when a few keys hold a large share of the rows.
+
+A shuffle join sends every row of a key to one task.  Here the keys holding
+at least ``hot_rows`` rows are found from the per-key facts (which already
+count rows per key); when a count proves there are few of them, their facts
+are broadcast and joined map-side, and only the remaining rows are shuffled.
+Beyond ``max_hot_keys`` the plain shuffle join is used, whose skewed
+partitions adaptive execution splits at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def join_key_facts(rows: DataFrame, facts: DataFrame, key: str, facts_key: str, count_col: str,
+                   hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """``rows`` left-joined to ``facts`` (one row per key, ``count_col`` = rows of that key)."""
+    hot = facts.where(F.col(count_col) >= hot_rows)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return rows.join(facts, F.col(key) == F.col(facts_key), "left")
+    marked = rows.join(F.broadcast(hot.withColumn("_hot_key", F.lit(True))),
+                       F.col(key) == F.col(facts_key), "left")
+    hot_part = marked.where(F.col("_hot_key")).drop("_hot_key")
+    cold_rows = marked.where(F.col("_hot_key").isNull()).select(*rows.columns)
+    cold_part = cold_rows.join(facts.where(F.col(count_col) < hot_rows), F.col(key) == F.col(facts_key), "left")
+    return hot_part.unionByName(cold_part)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cxlens import schemas as S
 from cxlens.operators import checks as declared
 from cxlens.operators import mart
+from cxlens.operators.joins import HOT_ROWS, join_key_facts
 from cxlens.operators.quality import keys_of, orphans, run_checks
 from cxlens.operators.staging import stage_all
 from cxlens.sources import read_source, read_sources
@@ -179,12 +180,13 @@ _DECLARED_LISTS = {
 }
 
 
-def flag_rows(df: DataFrame, table: str, parent: DataFrame) -> DataFrame:
+def flag_rows(df: DataFrame, table: str, parent: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Source rows with ``_reasons``: the rules each row breaks (empty when clean).
 
     Per-key facts (how many rows share the key, whether the subscriber base
-    has it) are computed on one row per key and joined back once; a hot
-    key's rows are split across tasks by the adaptive skew-join handling.
+    has it) are computed on one row per key and joined back once; keys with
+    at least ``hot_rows`` rows get their facts by broadcast (see
+    :func:`cxlens.operators.joins.join_key_facts`).
     """
     key = F.col("msisdn")
     check_orphans = table != "subscribers"
@@ -196,7 +198,7 @@ def flag_rows(df: DataFrame, table: str, parent: DataFrame) -> DataFrame:
     else:
         per_key = per_key.withColumn("_has_parent", F.lit(True))
     info = per_key.select(F.col("msisdn").alias("_k"), "_key_rows", "_has_parent")
-    rows = df.join(info, key == F.col("_k"), "left")
+    rows = join_key_facts(df, info, "msisdn", "_k", "_key_rows", hot_rows)
     unexpected = None
     for c, values in _DECLARED_LISTS.get(table, []):
         cond = F.col(c).isNotNull() & ~F.col(c).isin(values)

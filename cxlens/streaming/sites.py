@@ -1,7 +1,10 @@
 """Streaming per-site data usage: network data rows joined to the location table.
 
-Each micro-batch joins its rows to the static location table and reduces
-them to partial sums per (site, msisdn), written once per batch id: a
+Each micro-batch reduces its rows to partial sums per msisdn first (a key
+holding many rows becomes one row), joins those to the location table
+reduced to (msisdn, site, matching rows), and scales the sums by the number
+of matching location rows, which equals summing every joined row.  The
+partial sums per (site, msisdn) are written once per batch id: a
 replayed batch whose partials were already committed writes nothing, and
 partials of an attempt that did not commit are never read.  The per-site
 result is a batch aggregation of the committed partials, which also gives
@@ -32,22 +35,26 @@ def site_usage_partials(spark: SparkSession, feed: DataFrame, location: DataFram
                         checkpoint: str, snapshot: dt.date = S.END_DATE,
                         available_now: bool = True) -> StreamingQuery:
     """Stream network rows of the snapshot date into per-batch partial sums per (site, msisdn)."""
-    loc = location.select(F.col("msisdn").alias("_k"), site_id().alias("site_id"))
+    # location rows per (msisdn, site): every network row of the key joins each of them
+    loc = location.where(F.col("msisdn").isNotNull()).groupBy(
+        F.col("msisdn").alias("_k"), site_id().alias("site_id")).agg(F.count(F.lit(1)).alias("_loc_rows"))
     rows = feed.where(F.col("dt") == F.lit(snapshot))
-    joined = rows.join(loc, F.col("msisdn") == F.col("_k"), "left")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("site_id", "msisdn").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("data_traffic").alias("traffic"),
-            F.sum("dl_throughput_4g").alias("tput_sum"),
-            F.count("dl_throughput_4g").alias("tput_n"))
+        per_key = batch.groupBy("msisdn").agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum("data_traffic").alias("_traffic"),
+            F.sum("dl_throughput_4g").alias("_tput_sum"), F.count("dl_throughput_4g").alias("_tput_n"))
+        joined = per_key.join(loc, F.col("msisdn") == F.col("_k"), "left")
+        m = F.coalesce(F.col("_loc_rows"), F.lit(1))  # a key without location counts once, at a null site
+        part = joined.select(
+            "site_id", "msisdn", (F.col("_rows") * m).alias("rows"), (F.col("_traffic") * m).alias("traffic"),
+            (F.col("_tput_sum") * m).alias("tput_sum"), (F.col("_tput_n") * m).alias("tput_n"))
         base = f"{partials}/batch_id={batch_id}"
         if _committed_attempts(spark, base):
             return
         part.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:16]}")
 
-    w = joined.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

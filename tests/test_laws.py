@@ -61,3 +61,14 @@ def test_deduplication_is_idempotent(spark, odd_dir):
     once = complaints.complaints_deduplicated(spark, odd_dir)
     twice = deduplicate(once)
     assert once.count() == twice.count() == once.select("ticket_id").distinct().count()
+
+
+def test_hot_key_split_gives_the_same_quarantine(spark, odd_dir):
+    from cxlens.plans.quality import flag_rows
+    t = spark.read.parquet(os.path.join(odd_dir, "complaints.parquet"))
+    parent = spark.read.parquet(os.path.join(odd_dir, "subscribers.parquet"))
+    plain = flag_rows(t, "complaints", parent)
+    split = flag_rows(t, "complaints", parent, hot_rows=50)  # the busiest keys take the broadcast path
+    def rows(df):
+        return sorted(map(tuple, df.select("ticket_id", F.array_sort("_reasons").alias("r")).collect()))
+    assert rows(plain) == rows(split)
