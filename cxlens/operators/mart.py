@@ -14,12 +14,16 @@ Plan notes:
 * The complaint log is reduced to one row per technical complainant before
   the join, so repeated tickets cannot multiply the other measures, and the
   hot complaint key collapses in the map-side partial aggregation.
-* The three distinct counts are computed in two aggregation levels instead
-  of Spark's distinct-aggregate rewrite (which expands every row four
-  times): level one groups by the mart keys plus ``msisdn`` and reuses the
-  join's partitioning (no shuffle), level two groups the much smaller
-  result by the mart keys.  The result equals ``count(distinct ...)``
-  because a joined complaint or churn key always equals the row's own key.
+* The mart is a factorized aggregate join: every source is first reduced
+  to one row per key (and per subscriber group or site) with its row count
+  and measure sums, the small per-key tables are joined, and each measure's
+  sum and count are scaled by the row counts of the other sides - which
+  equals summing every joined row, without building the product of
+  repeated rows.  A key with millions of copies thus costs one row after
+  the map-side combine, and no join task ever holds a hot key's rows.
+* The three distinct counts need no distinct aggregate: the joined per-key
+  rows are unique per (mart keys, msisdn), so distinct subscribers,
+  complainants and churners are plain counts.
 """
 
 from __future__ import annotations
@@ -151,10 +155,100 @@ def aggregate_keyed(keyed: DataFrame, keys: list[str]) -> DataFrame:
     return grouped.select(*keys, *[e.alias(n) for n, e in out.items()])
 
 
+SUB_MEASURES = ["arpu", "voice_traffic", "volte_success_ratio", "volte_drop_ratio"]
+DATA_MEASURES = ["data_traffic", "dl_traffic_4g", "dl_traffic_5g", "dl_throughput_4g", "dl_throughput_5g"]
+VOICE_MEASURES = ["call_success_ratio_2g", "call_drop_ratio_2g"]
+
+
+def _sums(df: DataFrame, keys: list, measures: list[str], rows: str) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias(rows)]
+    for c in measures:
+        aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_c_{c}")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def keyed_groups(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
+    """One row per (msisdn, subscriber group, site): the factorized joined rows of the mart.
+
+    Columns: the five mart keys, ``msisdn``, flags ``_cmp`` and ``_chn``,
+    and per measure ``_s_<m>`` / ``_c_<m>``: its sum and non-null count over
+    all joined rows the combination stands for.
+    """
+    sub = sources["subscribers"].select(
+        "msisdn", "screen_type", "p_segment",
+        tenure_bucket(tenure_days("line_subscription_date", "dt")).alias("tenure_bucket"), *SUB_MEASURES)
+    groups = _sums(sub, ["msisdn", "screen_type", "p_segment", "tenure_bucket"], SUB_MEASURES, "_n_sub")
+    key = F.col("msisdn")
+
+    def right(name: str, cols: list[str]) -> DataFrame:
+        return sources[name].where(key.isNotNull()).select("msisdn", *cols)
+
+    data = _sums(right("network_data", DATA_MEASURES), ["msisdn"], DATA_MEASURES, "_n_data") \
+        .withColumnRenamed("msisdn", "_k_data")
+    voice = _sums(right("network_voice", VOICE_MEASURES), ["msisdn"], VOICE_MEASURES, "_n_voice") \
+        .withColumnRenamed("msisdn", "_k_voice")
+    loc = (right("device_location", ["h09toh16_site", "h17toh00_site", "h01toh08_site"])
+           .groupBy(F.col("msisdn").alias("_k_loc"), site_id().alias("site_id"))
+           .agg(F.count(F.lit(1)).alias("_n_loc")))
+    tech = class_complainants(sources["complaints"], value).where(key.isNotNull()).select(
+        F.col("msisdn").alias("_k_cmp"), F.col("sr_classification"))
+    churn = right("churn_label", []).groupBy(F.col("msisdn").alias("_k_chn")).agg(
+        F.count(F.lit(1)).alias("_n_chn"))
+    j = (groups.join(data, key == F.col("_k_data"), "left")
+         .join(loc, key == F.col("_k_loc"), "left")
+         .join(voice, key == F.col("_k_voice"), "left")
+         .join(tech, key == F.col("_k_cmp"), "left")
+         .join(churn, key == F.col("_k_chn"), "left"))
+    # an unmatched left join still yields one joined row
+    n = {side: F.coalesce(F.col(f"_n_{side}"), F.lit(1)) for side in ("sub", "data", "loc", "voice", "chn")}
+
+    def scaled(measure: str, own: str) -> list[Column]:
+        others = F.lit(1)
+        for side, c in n.items():
+            if side != own:
+                others = others * c
+        return [(F.col(f"_s_{measure}") * others).alias(f"_s_{measure}"),
+                (F.coalesce(F.col(f"_c_{measure}"), F.lit(0)) * others).alias(f"_c_{measure}")]
+
+    cols = []
+    for m in SUB_MEASURES:
+        cols += scaled(m, "sub")
+    for m in DATA_MEASURES:
+        cols += scaled(m, "data")
+    for m in VOICE_MEASURES:
+        cols += scaled(m, "voice")
+    return j.select(
+        "site_id", "screen_type", "p_segment", "sr_classification", "tenure_bucket", "msisdn",
+        F.col("_k_cmp").isNotNull().cast("int").alias("_cmp"), F.col("_k_chn").isNotNull().cast("int").alias("_chn"),
+        *cols)
+
+
+def _rollup(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """The mart measures per ``keys`` from factorized per-key rows (unique per keys and msisdn)."""
+    aggs = [F.count("msisdn").alias("total_subs"),
+            F.count(F.when(F.col("_cmp") == 1, F.col("msisdn"))).alias("total_technical_complaints"),
+            F.count(F.when(F.col("_chn") == 1, F.col("msisdn"))).alias("total_churned_users")]
+    for m in SUB_MEASURES + DATA_MEASURES + VOICE_MEASURES:
+        aggs += [F.sum(f"_s_{m}").alias(f"_s_{m}"), F.sum(f"_c_{m}").alias(f"_c_{m}")]
+    g = keyed.groupBy(*keys).agg(*aggs)
+    out = {"total_subs": F.col("total_subs"),
+           "total_technical_complaints": F.col("total_technical_complaints"),
+           "total_churned_users": F.col("total_churned_users")}
+    for name, src in MEAN_MEASURES.items():
+        out[name] = _mean(F.col(f"_s_{src}"), F.col(f"_c_{src}"))
+    for name, (src, to_gb) in SUM_MEASURES.items():
+        out[name] = kbit_to_gb(f"_s_{src}") if to_gb else F.col(f"_s_{src}")
+    return g.select(*keys, *[e.alias(k) for k, e in out.items()])
+
+
 def kpi_rollup(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
     """The 19-column KPI mart from the six sources, one lazy plan."""
-    keyed = with_mart_keys(subscriber_wide(sources, value))
-    return aggregate_keyed(keyed, MART_KEYS).select(*MART_COLUMNS)
+    return _rollup(keyed_groups(sources, value), MART_KEYS).select(*MART_COLUMNS)
+
+
+def rollup_from_wide(wide: DataFrame) -> DataFrame:
+    """The KPI mart computed from joined profile rows (:func:`subscriber_wide`), row by row."""
+    return aggregate_keyed(with_mart_keys(wide), MART_KEYS).select(*MART_COLUMNS)
 
 
 def preview(mart: DataFrame, n: int = 10) -> DataFrame:
@@ -180,11 +274,11 @@ def kpi_rollup_subtotals(sources: dict[str, DataFrame], value: str = TECHNICAL)
     from cxlens.session import shared_dir
 
     shared_dir(sources["subscribers"].sparkSession)
-    keyed = with_mart_keys(subscriber_wide(sources, value))
+    keyed = keyed_groups(sources, value)
     per_key = keyed.groupBy(*SUBTOTAL_DIMS, "msisdn").agg(
-        F.max(F.col("churn_msisdn").isNotNull().cast("int")).alias("_chn"),
-        F.sum("arpu").alias("_s_arpu"), F.count("arpu").alias("_n_arpu"),
-        F.sum("data_traffic").alias("_s_data")).checkpoint(eager=True)
+        F.max("_chn").alias("_chn"),
+        F.sum("_s_arpu").alias("_s_arpu"), F.sum("_c_arpu").alias("_n_arpu"),
+        F.sum("_s_data_traffic").alias("_s_data")).checkpoint(eager=True)
     levels = []
     for n in range(len(SUBTOTAL_DIMS), -1, -1):
         dims = SUBTOTAL_DIMS[:n]

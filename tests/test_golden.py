@@ -108,3 +108,22 @@ def test_fan_out_variant(spark):
     assert (row["total_data_gb"], row["total_dl_4g_gb"], row["total_dl_5g_gb"]) == (2.0, 1.0, 0.5)
     report = {r["check_name"]: r["failures"] for r in check_report(staged, m).collect()}
     assert report["unique_stg_device_location_msisdn"] == 1
+
+
+def test_many_copies_of_one_key(spark):
+    # made-up input: one subscriber row copied 5,000 times and its location row 40 times
+    src = fixture_sources(spark)
+    a = src["subscribers"].where(F.col("msisdn") == "A")
+    copies = a.withColumn("_r", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("_r")
+    loc_a = src["device_location"].where(F.col("msisdn") == "A").withColumn(
+        "_r", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("_r")
+    dirty = dict(src, subscribers=src["subscribers"].where(F.col("msisdn") != "A").unionByName(copies),
+                 device_location=src["device_location"].where(F.col("msisdn") != "A").unionByName(loc_a))
+    _, m = _mart(dirty)
+    row = m.where(F.col("sr_classification") == "Technical").first()
+    # A's 5,000 x 40 joined rows are summed without being built; B joins once
+    assert (row["total_subs"], row["total_technical_complaints"], row["total_churned_users"]) == (2, 2, 1)
+    n_a = 5000 * 40
+    assert row["total_voice_traffic"] == pytest.approx(100.0 * n_a + 200.0)
+    assert row["avg_arpu"] == pytest.approx((10.0 * n_a + 20.0) / (n_a + 1))
+    assert row["total_data_gb"] == pytest.approx(1.0 * n_a)

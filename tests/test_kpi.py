@@ -22,3 +22,23 @@ def test_matches_equivalent_sql(spark, name, job, sql, which):
     path = os.path.join(os.environ["TEST_DATA_DIR"], which)
     ok, msg = compare(job(spark, path), sql, path)
     assert ok, msg
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_factorized_mart_equals_row_by_row_grouping(spark, which):
+    import math
+    import os
+
+    from cxlens.operators import mart
+    from cxlens.operators.staging import stage_all
+    from cxlens.sources import read_sources
+    staged = stage_all(read_sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], which)))
+    src = {"subscribers": staged["stg_subscribers"], "device_location": staged["stg_device_location"],
+           "network_voice": staged["stg_network_voice"], "network_data": staged["stg_network_data"],
+           "complaints": staged["stg_complaints"], "churn_label": staged["stg_churn"]}
+    a = {tuple(r[:5]): r[5:] for r in mart.kpi_rollup(src).collect()}
+    b = {tuple(r[:5]): r[5:] for r in mart.rollup_from_wide(mart.subscriber_wide(src)).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (k, x, y)

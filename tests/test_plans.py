@@ -25,8 +25,9 @@ def test_mart_joins_share_one_partitioning(spark, sf001, no_broadcast):
     assert "Expand" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
-    # one exchange per input (six) and one on the mart keys
-    assert plan.count("Exchange hashpartitioning") == 7
+    # each input is combined per key before its shuffle (subscriber groups and
+    # sites once more by msisdn), five joins share that partitioning, one final exchange
+    assert plan.count("Exchange hashpartitioning") == 9
     assert plan.count("SortMergeJoin") == 5
 
 
