@@ -241,8 +241,18 @@ def _rollup(keyed: DataFrame, keys: list[str]) -> DataFrame:
     return g.select(*keys, *[e.alias(k) for k, e in out.items()])
 
 
-def kpi_rollup(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
-    """The 19-column KPI mart from the six sources, one lazy plan."""
+def kpi_rollup(sources: dict[str, DataFrame], value: str = TECHNICAL,
+               assume_unique_keys: bool = False) -> DataFrame:
+    """The 19-column KPI mart from the six sources, one lazy plan.
+
+    By default the factorized plan, exact for any data.  With
+    ``assume_unique_keys`` (sources whose key tests passed: at most one row
+    per key in every source but the complaint log) the joined rows are
+    grouped directly, which skips the per-source aggregations and is faster
+    when keys are unique; it gives the same mart on such sources.
+    """
+    if assume_unique_keys:
+        return rollup_from_wide(subscriber_wide(sources, value))
     return _rollup(keyed_groups(sources, value), MART_KEYS).select(*MART_COLUMNS)
 
 

@@ -45,3 +45,12 @@ def test_stale_rows_drop_out_after_alignment(sources):
         "arpu", F.lit(99999.0))
     dirty = dict(sources, subscribers=sources["subscribers"].unionByName(stale))
     assert _rows(mart.kpi_rollup(align(dirty))) == _rows(mart.kpi_rollup(sources))
+
+
+def test_fast_path_equals_default_on_unique_keys(sources):
+    import math
+    a = {tuple(r[:5]): r[5:] for r in mart.kpi_rollup(sources).collect()}
+    b = {tuple(r[:5]): r[5:] for r in mart.kpi_rollup(sources, assume_unique_keys=True).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert all((x is None and y is None) or math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a[k], b[k]))
