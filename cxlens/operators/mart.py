@@ -6,8 +6,10 @@ type, segment, complaint class and tenure bucket.
 
 Plan notes:
 
-* All five joins use the same key, so every input is hash-partitioned on
-  ``msisdn`` once and the joins run without re-shuffling their left side.
+* All five joins use the same key, so every per-key table is
+  hash-partitioned on ``msisdn`` and the joins run without re-shuffling
+  their left side (subscriber groups and sites are combined by their own
+  keys first, then shuffled by ``msisdn`` as small aggregated tables).
   No side is broadcast by hint: every input grows with the subscriber base
   (adaptive execution may still pick a broadcast at run time from measured
   sizes).
