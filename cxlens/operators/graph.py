@@ -20,29 +20,54 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_VERTICES else df
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _directed(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions."""
+    return edges.select("src", "dst").union(edges.select("dst", "src"))
+
+
+def _relink(edges: DataFrame, larger: bool) -> DataFrame:
+    """Hang the larger (or else the smaller) neighbours of every vertex on the smallest id around it.
+
+    Keeps connectivity.  Hanging the larger ones flattens paths below a vertex,
+    hanging the smaller ones (and the vertex itself) merges its parents.
+    """
+    near = _directed(edges) if larger else edges.select(F.greatest("src", "dst").alias("src"),
+                                                        F.least("src", "dst").alias("dst"))
+    least = near.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+    hung = near.join(least, "src")
+    if larger:
+        return hung.where("dst > src").select(F.col("dst").alias("src"), F.col("_m").alias("dst")).distinct()
+    return (hung.select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+            .union(least.select("src", F.col("_m").alias("dst"))).where("src != dst").distinct())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex of ``edges`` (src, dst; undirected) but the smallest of each component.
+
+    Alternates the two steps of star contraction until every vertex hangs on the
+    smallest id of its component, which takes a number of rounds that grows with
+    the logarithm of the graph's size, not with its diameter.
+    """
+    shared_dir(edges.sparkSession)
+    digest = [F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))]
+    now, before = edges.where("src != dst").select("src", "dst").distinct().checkpoint(), None
+    while True:
+        now = _relink(_relink(now, True), False).checkpoint()
+        after = now.agg(*digest).first()
+        if after == before:
+            return now.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+        before = after
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component, component_size): component is the smallest id (binary string order) of each component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Minimum-label propagation: each round a vertex takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
     """
-    shared_dir(vertices.sparkSession)
-    n = vertices.count()
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        lab = _maybe_broadcast(labels.select(F.col("id").alias("src"), F.col("label").alias("_l")), n)
-        offered = both.join(lab, "src").select(F.col("dst").alias("id"), F.col("_l").alias("label"))
-        new = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "component_size")
+    labels = (vertices.select("id").join(component_stars(edges), "id", "left")
+              .select("id", F.coalesce("component", "id").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
