@@ -41,6 +41,14 @@ def _relink(edges: DataFrame, larger: bool) -> DataFrame:
             .union(least.select("src", F.col("_m").alias("dst"))).where("src != dst").distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex has one smaller neighbour and no larger one, or the other way round."""
+    ends = (edges.select(F.greatest("src", "dst").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .union(edges.select(F.least("src", "dst"), F.lit(0), F.lit(1))))
+    sums = ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return sums.where("up > 1 or up > 0 and down > 0").limit(1).count() == 0
+
+
 def component_stars(edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex of ``edges`` (src, dst; undirected) but the smallest of each component.
 
@@ -49,14 +57,10 @@ def component_stars(edges: DataFrame) -> DataFrame:
     the logarithm of the graph's size, not with its diameter.
     """
     shared_dir(edges.sparkSession)
-    digest = [F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))]
-    now, before = edges.where("src != dst").select("src", "dst").distinct().checkpoint(), None
-    while True:
+    now = edges.where("src != dst").select("src", "dst").distinct().checkpoint()
+    while not _are_stars(now):
         now = _relink(_relink(now, True), False).checkpoint()
-        after = now.agg(*digest).first()
-        if after == before:
-            return now.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-        before = after
+    return now.select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("component"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
