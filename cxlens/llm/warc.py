@@ -155,7 +155,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, stamp: str = "2025-01-01T00:00:00Z") -> DataFrame:
-    """Write (id, url, payload, digest, record_type, refers_to) as archives; returns (archive, records).
+    """Write (id, url, payload, digest, record_type, refers_to) as archives; returns (archive, records, bytes).
 
     Each task writes one archive under a new name, so a task that runs again
     never touches the file of an earlier attempt; only archives in the returned
@@ -183,14 +183,14 @@ def write_archives(pages: DataFrame, folder: str, stamp: str = "2025-01-01T00:00
             with archive.open(INDEX, "w", force_zip64=True) as lines:
                 for offset, length in index:
                     lines.write(json.dumps({"offset": offset, "length": length}).encode() + b"\n")
-        yield pd.DataFrame({"archive": [name], "records": [len(index)]})
+        yield pd.DataFrame({"archive": [name], "records": [len(index)], "bytes": [at]})
 
     text = pages.withColumns({c: F.col(c).cast("string") for c in ("id", "refers_to")})
-    return text.mapInPandas(write, "archive string, records long").checkpoint()
+    return text.mapInPandas(write, "archive string, records long, bytes long").checkpoint()
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Read all records of (archive): id, url, record_type, refers_to, payload_digest, payload_bytes, payload.
+    """Read all records of (archive, bytes): id, url, record_type, refers_to, payload_digest, payload_bytes, payload.
 
     The index is cut into ranges of about 8 MB, which are then read in parallel.
     """
@@ -224,7 +224,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=columns)
 
     cuts = archives.mapInPandas(ranges, "archive string, at long, lengths array<long>")
-    return cuts.repartition("archive", "at").mapInPandas(
+    # a fixed number, as ranges are too small for Spark to see how much work they stand for
+    tasks = 1 + (archives.agg(F.sum("bytes")).first()[0] or 0) // (4 * READ_BYTES)
+    return cuts.repartition(tasks, "archive", "at").mapInPandas(
         records, "id string, url string, record_type string, refers_to string, payload_digest string, "
                  "payload_bytes long, payload string")
 
