@@ -32,7 +32,7 @@ PERCENT = 75
 BANDS, ROWS = 45, 5
 BINS = BANDS * ROWS
 #: Counters for the rarity of shingles; shingles that share one only share their place in the order.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 
 _rng = np.random.default_rng(11)
 _BORROW = _rng.permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -126,7 +126,7 @@ def _rest_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     apart = sets.join(grouped.join(mixed, "band").select("set_key", "grp").distinct(), "set_key").checkpoint()
     slots = (apart.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(SLOTS - 1).alias("slot"))
              .count().toPandas())  # at most SLOTS rows
-    counts = np.zeros(SLOTS, np.int64)
+    counts = np.zeros(SLOTS, np.int32)
     counts[slots["slot"]] = slots["count"]
     rare = apart.select(F.col("set_key").alias("a"), "grp", F.size("shingles").alias("n"),
                         F.posexplode(_rare_part(counts)("shingles")).alias("at", "s"))
@@ -162,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = worded.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     spread = classes.select("set_key", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = spread.join(shared, "band").checkpoint()
+    buckets = spread.join(shared, "band")
     # the text that agrees most with all others makes the best hub
     central = buckets.groupBy("set_key").agg(F.sum("n").alias("central"))
     buckets = buckets.join(central, "set_key").select("band", "set_key", "central").checkpoint()
