@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cxlens.llm.word_model import WordWeights, design, labelled_sample, select_words, word_features
+from cxlens.llm.word_model import WordWeights, design, select_words, word_sample
 
 #: Training uses at most so many documents of each domain, and so many words that mark each.
 SAMPLE_PER_DOMAIN, WORDS_PER_DOMAIN = 1_000, 64
@@ -51,13 +51,13 @@ def fit_domains(docs: DataFrame, labels: DataFrame, ridge: float = 1e-3, steps:
 
     A sample of at most 1,000 documents per domain is used.
     """
-    sample = labelled_sample(docs, labels, F.col("domain"), SAMPLE_PER_DOMAIN, word_features())
-    domains = sorted(sample["label"].unique())
+    sample = word_sample(docs, labels, F.col("domain"), SAMPLE_PER_DOMAIN)
+    domains = sorted(r[0] for r in sample.select("label").distinct().collect())
     if not domains:
         raise ValueError("no labelled document to learn domains from")
-    label = np.searchsorted(domains, sample["label"])
-    keys = np.unique(np.concatenate([select_words(sample, label == k, WORDS_PER_DOMAIN)[0] for k in range(len(domains))]))
-    x = np.hstack([design(sample, keys), np.ones((len(sample), 1))]).astype(float)
+    keys = select_words(sample, domains, WORDS_PER_DOMAIN)[0]
+    labels, x = design(sample, keys)
+    label, x = np.searchsorted(domains, labels.astype(str)), np.hstack([x, np.ones((len(x), 1))])
     y, w = np.eye(len(domains))[label], np.zeros((x.shape[1], len(domains)))
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):

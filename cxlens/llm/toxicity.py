@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cxlens.llm.word_model import WordWeights, design, labelled_sample, select_words, word_features
+from cxlens.llm.word_model import WordWeights, design, select_words, word_sample
 
 #: Training uses at most so many documents of each label, and so many words.
 SAMPLE_PER_LABEL, WORDS = 5_000, 256
@@ -82,14 +82,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     A sample of at most 5,000 documents per label is used.  Without labelled
     toxic documents the model finds nothing.
     """
-    sample = labelled_sample(docs, labels, F.col("toxic"), SAMPLE_PER_LABEL, word_features())
-    toxic = sample["label"].to_numpy() == 1
-    if not toxic.any():
+    sample = word_sample(docs, labels, F.col("toxic"), SAMPLE_PER_LABEL)
+    if not sample.where("label = 1").limit(1).count():
         return ToxicityModel(WordWeights(np.zeros(0, np.uint64), np.zeros((0, 1))), np.array([np.inf]))
-    keys, z = select_words(sample, toxic, WORDS)
-    x = design(sample, keys)
-    grades = severity_grades(toxic, np.expm1(x[:, z >= MARKED_Z]).sum(axis=1))
-    weights, thresholds = fit_ordinal(x.astype(float), grades)
+    keys, z = select_words(sample, [1], WORDS)
+    label, x = design(sample, keys)
+    toxic = label == 1
+    grades = severity_grades(toxic, np.expm1(x[:, z[:, 0] >= MARKED_Z]).sum(axis=1))
+    weights, thresholds = fit_ordinal(x, grades)
     clean = sigmoid(x[~toxic] @ weights - thresholds[0])
     cut = 1.25 * np.quantile(clean, CLEAN_BELOW_CUT) if len(clean) else 0.5
     return ToxicityModel(WordWeights(keys, weights[:, None]), thresholds, float(np.clip(cut, 0.1, 0.5)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cxlens.llm.words import NON_LETTERS, word_blocks
+from cxlens.session import shared_dir
 
 
 def _distinct_words(texts: pd.Series) -> pd.DataFrame:
@@ -22,8 +23,8 @@ def _distinct_words(texts: pd.Series) -> pd.DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, rows_per_label: int,
-                    features: Column, id_col: str = "doc_id") -> pd.DataFrame:
-    """(label, f.*) of up to ``rows_per_label`` labelled documents for each label value.
+                    features: Column, id_col: str = "doc_id") -> DataFrame:
+    """(_id, label, f.*) of up to ``rows_per_label`` labelled documents for each label value.
 
     The documents are those whose hashed id comes first, so the sample doesn't
     depend on the order or number of partitions.  Labels must take few values.
@@ -31,44 +32,61 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, rows_per_
     known = (labels.select(F.col(id_col).alias("_id"), label.alias("label")).where("_id is not null and label is not null")
              .dropDuplicates(["_id"]))
     values = [r[0] for r in known.select("label").distinct().orderBy("label").collect()]
-    parts = [known.where(F.col("label") == v).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label) for v in values]
-    if not parts:
-        return pd.DataFrame({"label": []})
-    chosen = parts[0]
-    for part in parts[1:]:
-        chosen = chosen.union(part)
+    chosen = known.limit(0)
+    for v in values:
+        chosen = chosen.union(known.where(F.col("label") == v).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label))
     return (docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select("_id", "label", features.alias("f"))
-            .select("_id", "label", "f.*").toPandas().sort_values("_id", kind="stable", ignore_index=True))
-
-
-def word_features() -> Column:
-    """Hashes and counts of a text's distinct words, for ``labelled_sample``."""
-    return F.pandas_udf(_distinct_words, "words array<long>, counts array<int>")("text")
-
-
-def select_words(sample: pd.DataFrame, is_class: np.ndarray, most: int, least_docs: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """The words whose share of documents differs most between a class and the rest, and how surely (z)."""
-    words = np.concatenate([np.asarray(w, np.int64) for w in sample["words"]] or [np.zeros(0, np.int64)])
-    sizes = sample["words"].map(len).to_numpy(int)
-    keys, place = np.unique(words.view(np.uint64), return_inverse=True)
-    inside = np.bincount(place, np.repeat(is_class, sizes).astype(float), len(keys))
-    total = np.bincount(place, minlength=len(keys))
-    n, m = max(1, is_class.sum()), max(1, (~is_class).sum())
-    share = (total + 1) / (n + m + 2)
-    z = (inside / n - (total - inside) / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
-    best = np.argsort(-np.where(total >= least_docs, np.abs(z), -1), kind="stable")[:most]
-    best = best[(total[best] >= least_docs)]
-    best = best[np.argsort(keys[best])]
-    return keys[best], z[best]
-
-
-def design(sample: pd.DataFrame, keys: np.ndarray) -> np.ndarray:
-    """log(1 + count) of the selected words, one row per document."""
-    x = np.zeros((len(sample), len(keys)), np.float32)
-    for row, (words, counts) in enumerate(zip(sample["words"], sample["counts"])):
-        _, at, of = np.intersect1d(keys, np.asarray(words, np.int64).view(np.uint64), True, return_indices=True)
-        x[row, at] = np.log1p(np.asarray(counts)[of])
-    return x
+            .select("_id", "label", "f.*"))
+
+
+def word_sample(docs: DataFrame, labels: DataFrame, label: Column, rows_per_label: int) -> DataFrame:
+    """A labelled sample with the hashes and counts of each text's distinct words."""
+    shared_dir(docs.sparkSession)
+    words = F.pandas_udf(_distinct_words, "words array<long>, counts array<int>")("text")
+    return labelled_sample(docs, labels, label, rows_per_label, words).checkpoint()
+
+
+def select_words(sample: DataFrame, classes: list, most: int, least_docs: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """The words whose share of documents differs most between a class and the rest.
+
+    Up to ``most`` words for each class, as sorted hashes, with how sure the
+    difference is (z) for every class.
+    """
+    sizes = dict(sample.groupBy("label").count().collect())
+    rows = sum(sizes.values())
+    seen = (sample.select("label", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n"), *[F.count(F.when(F.col("label") == c, 1)).alias(f"n{k}") for k, c in enumerate(classes)])
+            .where(F.col("n") >= least_docs))
+    share = (F.col("n") + 1) / (rows + 2)
+    scores = []
+    for k, c in enumerate(classes):
+        inside, outside = max(1, sizes.get(c, 0)), max(1, rows - sizes.get(c, 0))
+        scores.append(((F.col(f"n{k}") / inside - (F.col("n") - F.col(f"n{k}")) / outside)
+                       / F.sqrt(share * (1 - share) * (1 / inside + 1 / outside))).alias(f"z{k}"))
+    seen = seen.select("word", *scores).checkpoint()
+    best = pd.concat([seen.orderBy(F.abs(f"z{k}").desc(), "word").limit(most).toPandas() for k in range(len(classes))])
+    best = best.drop_duplicates("word")
+    keys = best["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], best.drop(columns="word").to_numpy(float)[order]
+
+
+def design(sample: DataFrame, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of a sample, and log(1 + count) of the selected words for each document."""
+    def matched(words: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for w, n in zip(words, counts):
+            _, at, of = np.intersect1d(keys, w.view(np.uint64), True, return_indices=True)
+            rows.append((at, n[of]))
+        return pd.DataFrame(rows, columns=["at", "n"])
+    matched.__annotations__ = {"words": pd.Series, "counts": pd.Series, "return": pd.DataFrame}
+    found = F.pandas_udf(matched, "at array<int>, n array<int>")("words", "counts")
+    rows = sample.select("_id", "label", found.alias("f")).select("_id", "label", "f.*").toPandas()
+    rows = rows.sort_values("_id", kind="stable")
+    x = np.zeros((len(rows), len(keys)))
+    for row, (at, n) in enumerate(zip(rows["at"], rows["n"])):
+        x[row, at] = np.log1p(n)
+    return rows["label"].to_numpy(), x
 
 
 @dataclass
