@@ -67,11 +67,11 @@ class ToxicityModel:
     cut: float = 0.5
 
     def column(self, text: Column | str) -> Column:
-        """struct(severity, toxic): the expected grade, and whether a grade above 0 is likely enough."""
+        """struct(severity, toxic): the expected grade, and whether marking words make a grade above 0 likely enough."""
         def rate(texts: pd.Series) -> pd.DataFrame:
             score = self.words.sums(texts.tolist())[0]
             worse = sigmoid(score - self.thresholds[None, :])
-            return pd.DataFrame({"severity": worse.sum(axis=1), "toxic": worse[:, :1].max(axis=1, initial=0.0) > self.cut})
+            return pd.DataFrame({"severity": worse.sum(axis=1), "toxic": (worse[:, 0] > self.cut) & (score[:, 0] > 0)})
         rate.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
         return F.pandas_udf(rate, "severity double, toxic boolean")(text)
 
