@@ -78,10 +78,12 @@ def sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
 
 
-def shingle_set(texts: pd.Series) -> pd.DataFrame:
-    """A text's shingle set and its digest."""
-    return pd.DataFrame([(_set_key(s), s.view(np.int64)) for s in _shingle_sets(texts.tolist())],
-                        columns=["set_key", "shingles"])
+def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each text's shingle set and its digest, in small batches, as sets take more room than texts."""
+    for texts in (b["text"].tolist() for b in batches):
+        for k in range(0, len(texts), 256):
+            yield pd.DataFrame([(_set_key(s), s.view(np.int64)) for s in _shingle_sets(texts[k:k + 256])],
+                               columns=["set_key", "shingles"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def _sets_of(docs: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """(set_key, shingles) of the given keys, each read from one document that has it."""
     one = rows.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("_id"))
     texts = docs.join(one, docs["doc_id"].eqNullSafe(one["_id"]), "left_semi")
-    return (texts.select(F.pandas_udf(shingle_set, SET)("text").alias("s")).select("s.*").join(keys, "set_key", "left_semi")
+    return (texts.select("text").mapInPandas(shingle_sets, SET).join(keys, "set_key", "left_semi")
             .dropDuplicates(["set_key"]).checkpoint())
 
 

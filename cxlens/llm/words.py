@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 18
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 #: Which bytes part words: white space only, or all ASCII characters but letters and digits.
 SPACES = np.zeros(256, bool)
