@@ -79,7 +79,7 @@ class RefreshResult:
 
     def raise_for_status(self) -> None:
         if self.failed:
-            raise QualityGateError([r.asDict() for r in self.report.where(~F.col("passed")).collect()])
+            raise QualityGateError(self.report, self.report.where(~F.col("passed")).collect())
 
 
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], gate_before_publish: bool = False) -> RefreshResult:
@@ -107,8 +107,13 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], gate_before_publ
 
 
 def cx_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily refresh over a data folder and return the stored check report."""
-    return refresh(spark, read_declared(spark, data_dir)).report
+    """Run the daily refresh over a data folder and return the stored check report.
+
+    Raises :class:`QualityGateError`, which holds the report, when a check fails.
+    """
+    result = refresh(spark, read_declared(spark, data_dir))
+    result.raise_for_status()
+    return result.report
 
 
 def export_csv(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> DataFrame:

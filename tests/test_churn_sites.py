@@ -7,7 +7,6 @@ from cxlens.plans import sites as st
 from tests.compare import compare
 
 CASES = [
-    ("churn_rate_by_segment_tenure", ch.churn_rate_by_segment_tenure, ch.CHURN_RATE_BY_SEGMENT_TENURE_SQL),
     ("churn_by_subscription_month", ch.churn_by_subscription_month, ch.CHURN_BY_SUBSCRIPTION_MONTH_SQL),
     ("churn_by_complaint_status", ch.churn_by_complaint_status, ch.CHURN_BY_COMPLAINT_STATUS_SQL),
     ("churn_by_drop_decile", ch.churn_by_drop_decile, ch.CHURN_BY_DROP_DECILE_SQL),

@@ -50,10 +50,10 @@ def test_raw_load_counts_and_rerun(spark):
 
 def test_refresh_report_equals_check_suite_and_is_idempotent(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    first = sorted(map(tuple, rf.cx_refresh(spark, path).collect()))
-    again = sorted(map(tuple, rf.cx_refresh(spark, path).collect()))
+    first = sorted(map(tuple, rf.refresh(spark, rf.read_declared(spark, path)).report.collect()))
+    again = sorted(map(tuple, rf.refresh(spark, rf.read_declared(spark, path)).report.collect()))
     assert first == again
-    ok, msg = compare(rf.cx_refresh(spark, path), quality.CHECK_SUITE_SQL, path)
+    ok, msg = compare(rf.refresh(spark, rf.read_declared(spark, path)).report, quality.CHECK_SUITE_SQL, path)
     assert ok, msg
     assert spark.table("marts.mart_cx_kpi_rollup").count() > 0
     assert spark.table("staging.stg_complaints").columns == ["msisdn", "dt", "sr_classification"]
