@@ -150,7 +150,7 @@ class LanguageModels:
 def fit_languages(docs: DataFrame) -> LanguageModels:
     """Learn from all rows of ``docs`` (lang, text) that have a language.
 
-    The limits of acceptance come from up to 2,000 texts of each language.
+    The limits of acceptance come from a sample of about 2,000 texts of each language.
     """
     docs = docs.where("lang is not null")
     counts = count_trigrams(docs).toPandas()  # at most CLASSES ** 3 rows a language
@@ -165,9 +165,12 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
         seen[:, k] = back[keys // CLASSES, k] + pairs[keys % CLASSES ** 2, k]
         seen[np.searchsorted(keys, trigrams), k] = known
     models = LanguageModels(langs, keys, seen, back, pairs, np.full(len(langs), np.inf))
+    sizes = dict(docs.groupBy("lang").count().collect())
     for k, lang in enumerate(langs):
-        texts = docs.where(F.col("lang") == lang).orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS).select("text")
-        texts = [t for t in texts.toPandas()["text"] if t]
+        # a share instead of an order, so that no task sends more than its part
+        share = min(1.0, CALIBRATION_TEXTS / sizes[lang])
+        texts = docs.where(F.col("lang") == lang).select("text").sample(share, seed=5).toPandas()["text"]
+        texts = [t for t in texts if t]
         if texts:
             models.limits[k] = np.quantile(models.entropies(texts)[0][:, k], ACCEPTED_SHARE)
     return models
