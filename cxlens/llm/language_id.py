@@ -25,7 +25,7 @@ BLOCK_CHARS = 1 << 19
 #: Differences of cross-entropy are sharpened by this before they become a share.
 SHARPNESS = 20.0
 #: A text is accepted up to the cross-entropy that this share of its language's training texts stays below.
-ACCEPTED_SHARE, CALIBRATION_TEXTS = 0.999, 2_000
+ACCEPTED_SHARE = 0.999
 
 
 @lru_cache(maxsize=1)
@@ -131,6 +131,17 @@ class LanguageModels:
                 out[first:first + len(block), k] = -np.bincount(text, value, len(block)) / np.maximum(sizes, 1)
         return out, letters
 
+    def own_entropy(self, lang: str, text: str) -> Column:
+        """Cross-entropy of a text under the model of its own language, null without letters."""
+        place = {name: k for k, name in enumerate(self.langs)}
+
+        def measure(langs: pd.Series, texts: pd.Series) -> pd.Series:
+            entropy, letters = self.entropies(texts.tolist())
+            own = entropy[np.arange(len(texts)), [place[name] for name in langs]]
+            return pd.Series(np.where(letters, own, np.nan))
+        measure.__annotations__ = {"langs": pd.Series, "texts": pd.Series, "return": pd.Series}
+        return F.pandas_udf(measure, "double")(lang, text)
+
     def column(self, text: Column | str) -> Column:
         """struct(lang_pred, score, accepted)."""
         def predict(texts: pd.Series) -> pd.DataFrame:
@@ -150,7 +161,7 @@ class LanguageModels:
 def fit_languages(docs: DataFrame) -> LanguageModels:
     """Learn from all rows of ``docs`` (lang, text) that have a language.
 
-    The limits of acceptance come from a sample of about 2,000 texts of each language.
+    The limits of acceptance come from the cross-entropies of the same texts.
     """
     docs = docs.where("lang is not null")
     counts = count_trigrams(docs).toPandas()  # at most CLASSES ** 3 rows a language
@@ -165,14 +176,11 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
         seen[:, k] = back[keys // CLASSES, k] + pairs[keys % CLASSES ** 2, k]
         seen[np.searchsorted(keys, trigrams), k] = known
     models = LanguageModels(langs, keys, seen, back, pairs, np.full(len(langs), np.inf))
-    sizes = dict(docs.groupBy("lang").count().collect())
-    for k, lang in enumerate(langs):
-        # a share instead of an order, so that no task sends more than its part
-        share = min(1.0, CALIBRATION_TEXTS / sizes[lang])
-        texts = docs.where(F.col("lang") == lang).select("text").sample(share, seed=5).toPandas()["text"]
-        texts = [t for t in texts if t]
-        if texts:
-            models.limits[k] = np.quantile(models.entropies(texts)[0][:, k], ACCEPTED_SHARE)
+    limits = (docs.select("lang", models.own_entropy("lang", "text").alias("e")).groupBy("lang")
+              .agg(F.percentile_approx("e", ACCEPTED_SHARE, 100_000).alias("e")).collect())  # one row a language
+    for lang, limit in limits:
+        if limit is not None:
+            models.limits[langs.index(lang)] = limit
     return models
 
 
