@@ -11,9 +11,13 @@ from cxlens.schemas import TECHNICAL
 MICROS_PER_HOUR = 3_600_000_000.0
 
 
-def deduplicate(tickets: DataFrame) -> DataFrame:
-    """One row per ticket_id (rows sharing a ticket_id are identical re-deliveries)."""
-    return tickets.dropDuplicates(["ticket_id"])
+def deduplicate(tickets: DataFrame, *columns: str) -> DataFrame:
+    """One row per ticket with its id and ``columns`` (by default all).
+
+    Rows sharing a ticket_id are identical re-deliveries, so whole rows are
+    compared, which Spark does by hashing.
+    """
+    return (tickets.select("ticket_id", *columns) if columns else tickets).distinct()
 
 
 def is_technical(value: str = TECHNICAL) -> Column:
@@ -35,7 +39,7 @@ def counts_by(tickets: DataFrame, dims: list[str]) -> DataFrame:
     non-null keys gives distinct complainants, with no distinct-aggregate
     expansion and with a hot key combined map-side.
     """
-    per_key = deduplicate(tickets).groupBy(*dims, "msisdn").agg(F.count(F.lit(1)).alias("_tickets"))
+    per_key = deduplicate(tickets, *dims, "msisdn").groupBy(*dims, "msisdn").agg(F.count(F.lit(1)).alias("_tickets"))
     return per_key.groupBy(*dims).agg(
         F.sum("_tickets").alias("tickets"), F.count("msisdn").alias("complainants"))
 

@@ -2,8 +2,7 @@
 
 Both iterate joins and aggregations over an edge table (one row per
 distinct edge) and a vertex table, cutting lineage with reliable
-checkpoints in the session's shared folder.  The vertex table is broadcast
-only when a count shows it is small; otherwise joins shuffle.
+checkpoints in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -13,13 +12,6 @@ from pyspark.sql import functions as F
 
 from cxlens.session import shared_dir
 
-BROADCAST_VERTICES = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_VERTICES else df
-
-
 def _directed(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""
     return edges.select("src", "dst").union(edges.select("dst", "src"))
@@ -74,49 +66,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 10_000, check_every: int = 5) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank: (id, pagerank), ranks summing to 1.
 
     ``edges`` has ``src``, ``dst`` and ``weight``.  A vertex passes rank to
     its successors in proportion to edge weight; vertices without outgoing
     edges spread theirs evenly over all vertices; teleport is uniform.  It
-    iterates until the sum of absolute changes between two consecutive
-    iterations is below ``tol``, checking every ``check_every`` iterations.
+    iterates until the sum of absolute changes is below ``tol``; each step
+    shrinks that sum by ``damping`` at least, so the end is certain.
     """
-    spark = vertices.sparkSession
-    shared_dir(spark)
+    if not 0 <= damping < 1 or tol < 1e-14:
+        raise ValueError("damping must lie in [0, 1) and tol above rounding errors")
+    shared_dir(vertices.sparkSession)
+    out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    trans = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p")).checkpoint()
+    ends = vertices.join(out.withColumnRenamed("src", "id"), "id", "left").select("id", F.col("_out").isNull().alias("_end"))
     n = vertices.count()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    trans = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
-             .checkpoint())
-    vflags = (vertices.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_dangling")), "id", "left")
-              .select("id", F.coalesce(F.col("_dangling"), F.lit(True)).alias("_dangling")).checkpoint())
-    vflags_b = _maybe_broadcast(vflags, n)
-    ranks = vflags.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
-
-    def step(r: DataFrame) -> DataFrame:
-        rb = _maybe_broadcast(r.select(F.col("id").alias("src"), F.col("rank").alias("_r")), n)
-        contrib = trans.join(rb, "src").groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("_r") * F.col("_p")).alias("_c"))
-        # the rank mass of vertices without successors: a scalar subquery, no join
-        dangling = r.join(vflags_b, "id").agg(
-            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))).scalar()
-        base = vflags_b.select("id").join(contrib, "id", "left")
-        return base.select(
-            "id", (F.lit((1.0 - damping) / n)
-                   + F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + dangling / F.lit(float(n))))
-            .alias("rank"))
-
-    done = 0
-    while done < max_iter:
-        for _ in range(check_every - 1):
-            ranks = step(ranks)
-        prev = ranks.checkpoint()
-        ranks = step(prev).checkpoint()
-        done += check_every
-        delta = ranks.join(prev.withColumnRenamed("rank", "_prev"), "id").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-        if delta is None or delta < tol:
-            break
+    ranks = ends.select("id", "_end", F.lit(1.0 / max(n, 1)).alias("rank")).checkpoint()
+    change = 1.0 if n else 0.0
+    while change >= tol:
+        got = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("id"))
+               .agg(F.sum(F.col("rank") * F.col("_p")).alias("_c")))
+        lost = ranks.agg(F.sum(F.when(F.col("_end"), F.col("rank")))).first()[0] or 0.0
+        rank = F.lit((1 - damping + damping * lost) / n) + damping * F.coalesce("_c", F.lit(0.0))
+        now = ranks.join(got, "id", "left").select("id", "_end", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("_d"))
+        now = now.checkpoint()
+        change = now.agg(F.sum("_d")).first()[0]
+        ranks = now.drop("_d")
     return ranks.select("id", F.col("rank").alias("pagerank"))

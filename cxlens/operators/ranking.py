@@ -17,16 +17,6 @@ from pyspark.sql import functions as F
 from cxlens.session import shared_dir
 
 _LOCAL_BITS = 33
-# Offsets tables up to this many rows are broadcast; beyond it they are shuffle-joined.
-BROADCAST_ROWS = 200_000
-
-
-def _null_safe_on(cols: list[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
 
 
 def with_positions(df: DataFrame, order_by: list[Column | str], group_by: list[str] = ()) -> DataFrame:
@@ -51,8 +41,6 @@ def with_positions(df: DataFrame, order_by: list[Column | str], group_by: list[s
         "_pid", *[F.col(g).alias(f"_g_{g}") for g in group_by], "_first",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
         F.sum("_cnt").over(whole).alias("_group_rows"))
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     cond = marked["_pid"] == offsets["_pid"]
     for g in group_by:
         cond = cond & marked[g].eqNullSafe(offsets[f"_g_{g}"])
@@ -64,16 +52,15 @@ def with_positions(df: DataFrame, order_by: list[Column | str], group_by: list[s
 
 
 def nearest_rank_percentiles(df: DataFrame, value: str, group_by: list[str],
-                             quantiles: dict[str, float]) -> DataFrame:
+                             quantiles: dict[str, float], tie: str) -> DataFrame:
     """Exact nearest-rank percentiles: the value at position ceil(q * n) of each group's ascending order.
 
-    Output: the group columns, ``n`` and one column per quantile name.
+    ``tie`` names a column that orders equal values, so that a value repeated by
+    many rows is still spread over several sort partitions.  Output: the group columns, ``n`` and one column per quantile name.
     """
-    v = df.where(F.col(value).isNotNull()).select(*group_by, value)
-    # a hash of the row breaks ties, so a value repeated by many rows is still
-    # spread over several sort partitions; ties never change the value at a position
-    v = v.withColumn("_tie", F.xxhash64(*group_by, value, F.monotonically_increasing_id()))
-    ranked = with_positions(v, [F.col(value).asc(), F.col("_tie").asc()], group_by)
+    v = df.where(F.col(value).isNotNull()).select(*group_by, value, tie)
+    ranked = with_positions(v, [F.col(value).asc(), F.col(tie).asc()], group_by)
+
     def target(q: float):
         # exact decimal arithmetic: a double q * n can land just above an integer
         return F.ceil(F.lit(repr(q)).cast("decimal(20,10)") * F.col("_group_rows"))

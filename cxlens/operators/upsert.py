@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.sources.catalog import ensure_layer, replace_table
+from cxlens.sources.catalog import read_table, replace_table, table_exists
 
 
 def latest_per_key(rows: DataFrame, key: str = "msisdn", version: str = "dt") -> DataFrame:
@@ -32,10 +32,8 @@ def latest_per_key(rows: DataFrame, key: str = "msisdn", version: str = "dt") ->
 def upsert_latest(spark: SparkSession, updates: DataFrame, layer: str, name: str,
                   key: str = "msisdn", version: str = "dt") -> DataFrame:
     """Upsert ``updates`` into ``layer.name``: per key the newest ``version`` wins; ties keep the stored row."""
-    ensure_layer(spark, layer)
-    full = f"`{layer}`.`{name}`"
-    if spark.catalog.tableExists(f"{layer}.{name}"):
-        current = spark.table(full).select(*updates.columns)
+    if table_exists(spark, layer, name):
+        current = read_table(spark, layer, name).select(*updates.columns)
         incoming = latest_per_key(updates.where(F.col(key).isNotNull()), key, version)
         # stored rows win ties: they are compared first, an incoming row must be strictly later
         merged = (current.withColumn("_src", F.lit(1))

@@ -42,7 +42,7 @@ def technical_tickets_7day_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     is small whatever the ticket volume.
     """
     t = _tickets(spark, data_dir)
-    daily = (C.deduplicate(t.where(C.is_technical())).groupBy("dt")
+    daily = (C.deduplicate(t.where(C.is_technical()), "dt").groupBy("dt")
              .agg(F.count(F.lit(1)).alias("technical_tickets")))
     days = t.agg(F.explode(F.sequence(F.min("dt"), F.max("dt"))).alias("dt"))
     filled = days.join(daily, "dt", "left").select(
@@ -81,7 +81,7 @@ def complaint_episodes(spark: SparkSession, data_dir: str, quiet_hours: float =
 
 def top_complainants(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` keys with the most distinct tickets and their share of all tickets."""
-    t = C.deduplicate(_tickets(spark, data_dir))
+    t = C.deduplicate(_tickets(spark, data_dir), "msisdn")
     per_key = t.where(F.col("msisdn").isNotNull()).groupBy("msisdn").agg(F.count(F.lit(1)).alias("tickets"))
     # the total is a scalar subquery: computed once, no join
     total = t.agg(F.count(F.lit(1))).scalar()
@@ -98,16 +98,16 @@ def approx_heavy_complainants(spark: SparkSession, data_dir: str, support: float
     partition crosses the shuffle), so they are exact and every key at or
     above the support is reported.
     """
-    t = C.deduplicate(_tickets(spark, data_dir)).where(F.col("msisdn").isNotNull())
+    t = C.deduplicate(_tickets(spark, data_dir), "msisdn").where(F.col("msisdn").isNotNull())
     per_key = t.groupBy("msisdn").agg(F.count(F.lit(1)).alias("_n"))
-    total = t.agg(F.count(F.lit(1))).scalar()
+    total = per_key.agg(F.sum("_n")).scalar()
     return (per_key.where(F.col("_n") >= F.lit(support) * total)
             .select("msisdn", F.col("_n").cast("double").alias("estimated_tickets")))
 
 
 def ticket_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tickets by ISO weekday and hour of opening."""
-    t = C.deduplicate(_tickets(spark, data_dir))
+    t = C.deduplicate(_tickets(spark, data_dir), "opened_at", "sr_classification")
     return t.groupBy((F.weekday("opened_at") + 1).cast("int").alias("weekday"),
                      F.hour("opened_at").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -116,7 +116,7 @@ def ticket_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late ticket rows arrive per ticket date (strict thresholds)."""
-    t = C.deduplicate(_tickets(spark, data_dir)).withColumn(
+    t = C.deduplicate(_tickets(spark, data_dir), "dt", "opened_at", "ingested_at").withColumn(
         "_delay", C.micros_between("opened_at", "ingested_at"))
     h = int(C.MICROS_PER_HOUR)
     return t.groupBy("dt").agg(
@@ -133,7 +133,7 @@ def tickets_by_segment(spark: SparkSession, data_dir: str, end_date: dt.date = S
     Tickets are reduced to one row per (key, class) before the join with
     the subscriber base, so the skewed key joins as a handful of rows.
     """
-    t = C.deduplicate(_tickets(spark, data_dir))
+    t = C.deduplicate(_tickets(spark, data_dir), "msisdn", "sr_classification")
     per_key = t.groupBy("msisdn", "sr_classification").agg(F.count(F.lit(1)).alias("_tickets"))
     subs = current_subscribers(read_source(spark, data_dir, "subscribers"), end_date).select(
         F.col("msisdn").alias("_k"), "screen_type", "p_segment")
@@ -148,7 +148,7 @@ _WHITE_SPACE_RUN = r"(?U)\s+"
 
 def note_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies in ticket notes: tickets containing each token and total occurrences."""
-    t = C.deduplicate(_tickets(spark, data_dir)).where(F.col("note").isNotNull())
+    t = C.deduplicate(_tickets(spark, data_dir), "note").where(F.col("note").isNotNull())
     tokens = t.select("ticket_id", F.explode(F.split(F.col("note"), _WHITE_SPACE_RUN)).alias("token")).where(
         F.col("token") != "")
     per_ticket = tokens.groupBy("ticket_id", F.lower("token").alias("token")).agg(

@@ -18,7 +18,7 @@ def _traffic_by_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     data = current_network(read_source(spark, data_dir, "network_data")).select(
         F.col("msisdn").alias("_k"), "data_traffic")
     return (subs.join(data, F.col("msisdn") == F.col("_k"), "inner")
-            .where(F.col("data_traffic").isNotNull()).select("screen_type", "data_traffic"))
+            .where(F.col("data_traffic").isNotNull()).select("screen_type", "data_traffic", "msisdn"))
 
 
 def data_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def data_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     holding most subscribers is still sorted by many tasks.
     """
     v = _traffic_by_screen(spark, data_dir)
-    return nearest_rank_percentiles(v, "data_traffic", ["screen_type"], QUANTILES).select(
+    return nearest_rank_percentiles(v, "data_traffic", ["screen_type"], QUANTILES, "msisdn").select(
         "screen_type", "n", *QUANTILES)
 
 

@@ -93,7 +93,7 @@ def segment_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in SEGMENT_FEATURES:
         v = F.col(c)
         if c in LOG_FEATURES:
-            v = F.log1p(F.greatest(v, F.lit(0.0)))
+            v = F.when(v.isNotNull(), F.log1p(F.greatest(v, F.lit(0.0))))  # unknown usage is not zero usage
         out = out.withColumn(f"{c}_t", v)
     return out
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cxlens import schemas as S
 from cxlens.operators import checks as declared
 from cxlens.operators import mart
-from cxlens.operators.joins import HOT_ROWS, join_key_facts
 from cxlens.operators.quality import keys_of, orphans, run_checks
 from cxlens.operators.staging import stage_all
 from cxlens.sources import read_source, read_sources
 from cxlens.sources.catalog import replace_table
+from cxlens.sources.tables import table_path
 
 KEYED_SOURCES = ["subscribers", "device_location", "network_voice", "network_data", "churn_label"]
 CHILD_SOURCES = ["device_location", "network_voice", "network_data", "complaints", "churn_label"]
@@ -113,7 +113,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count of every column of every source, one scan per source."""
     parts = []
     for t in S.SOURCES:
-        df = read_source(spark, data_dir, t)
+        df = spark.read.parquet(table_path(data_dir, t))  # undeclared columns count too
         one = df.agg(F.count(F.lit(1)).alias("_rows"),
                      *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])
         rows = F.explode(F.array(*[
@@ -177,13 +177,12 @@ _DECLARED_LISTS = {
 }
 
 
-def flag_rows(df: DataFrame, table: str, parent: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def flag_rows(df: DataFrame, table: str, parent: DataFrame) -> DataFrame:
     """Source rows with ``_reasons``: the rules each row breaks (empty when clean).
 
     Per-key facts (how many rows share the key, whether the subscriber base
-    has it) are computed on one row per key and joined back once; keys with
-    at least ``hot_rows`` rows get their facts by broadcast (see
-    :func:`cxlens.operators.joins.join_key_facts`).
+    has it) are computed on one row per key and joined back once; adaptive
+    execution splits the rows of a key that holds many.
     """
     key = F.col("msisdn")
     check_orphans = table != "subscribers"
@@ -195,7 +194,7 @@ def flag_rows(df: DataFrame, table: str, parent: DataFrame, hot_rows: int = HOT_
     else:
         per_key = per_key.withColumn("_has_parent", F.lit(True))
     info = per_key.select(F.col("msisdn").alias("_k"), "_key_rows", "_has_parent")
-    rows = join_key_facts(df, info, "msisdn", "_k", "_key_rows", hot_rows)
+    rows = df.join(info, F.col("msisdn") == F.col("_k"), "left")
     unexpected = None
     for c, values in _DECLARED_LISTS.get(table, []):
         cond = F.col(c).isNotNull() & ~F.col(c).isin(values)

@@ -30,7 +30,7 @@ from cxlens.operators.checks import MART, VIEW_SOURCES
 from cxlens.operators.staging import STAGED_COLUMNS
 from cxlens.plans.quality import QualityGateError, check_report
 from cxlens.sources import read_source
-from cxlens.sources.catalog import publish_view, replace_table, warehouse_root
+from cxlens.sources.catalog import publish_version, publish_view, replace_table, warehouse_root, write_version
 from cxlens.sources.csv import read_csv, write_csv
 
 RAW, STAGING, MARTS, QUALITY = "raw", "staging", "marts", "quality"
@@ -88,17 +88,18 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], gate_before_publ
     By default the mart is replaced before the checks run (publish, then
     test), so a failing check leaves the new mart published and the run
     ends as failed.  With ``gate_before_publish`` the
-    checks run on the staged views and the unpublished mart first, and the
-    stored mart is replaced only when every check passed.
+    new mart is stored and checked first, and replaces the current one only
+    when every check passed.
     """
     load_raw(spark, sources).collect()
     staged = publish_staging(spark)
     built = mart.kpi_rollup({src: staged[v] for v, src in VIEW_SOURCES.items()})
     if gate_before_publish:
-        report = replace_table(spark, check_report(staged, built), QUALITY, "check_report")
+        version = write_version(built, MARTS, MART)
+        report = replace_table(spark, check_report(staged, spark.read.parquet(version)), QUALITY, "check_report")
         failed = report.where(~F.col("passed")).limit(1).count() > 0
         if not failed:
-            replace_table(spark, built, MARTS, MART)
+            publish_version(spark, version, MARTS, MART)
         return RefreshResult(report, failed)
     stored_mart = replace_table(spark, built, MARTS, MART)
     report = replace_table(spark, check_report(staged, stored_mart), QUALITY, "check_report")

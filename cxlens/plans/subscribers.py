@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from cxlens import schemas as S
 from cxlens.functions import hash_uniform
 from cxlens.operators.snapshots import current_subscribers
 from cxlens.operators.upsert import upsert_latest
-from cxlens.sources.catalog import drop_table_entry
 from cxlens.sources import read_source
 
 
@@ -42,21 +42,14 @@ def snapshot_inventory(spark: SparkSession, data_dir: str, end_date: dt.date = S
 
 
 def subscriber_latest_snapshot(spark: SparkSession, data_dir: str, layer: str = "current",
-                               name: str = "subscribers") -> DataFrame:
-    """Maintain the current-state subscriber table by upserting each base snapshot in date order.
+                               name: str | None = None) -> DataFrame:
+    """Upsert all base snapshots of a folder into the stored current-state subscriber table.
 
-    The loop runs once per snapshot date (a handful), each step one
-    distributed upsert.
+    The table stays between runs, so an older snapshot that comes later changes
+    nothing.  By default each folder has a table of its own.
     """
-    subs = read_source(spark, data_dir, "subscribers")
-    drop_table_entry(spark, layer, name)  # start from an empty state; earlier versions' files stay
-    dates = [r["dt"] for r in subs.select("dt").distinct().orderBy("dt").collect()]
-    state = None
-    for d in dates:
-        state = upsert_latest(spark, subs.where(F.col("dt") == F.lit(d)), layer, name)
-    if state is None:
-        return subs.limit(0)
-    return state
+    name = name or f"subscribers_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    return upsert_latest(spark, read_source(spark, data_dir, "subscribers"), layer, name)
 
 
 def subscriber_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

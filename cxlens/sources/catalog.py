@@ -1,12 +1,11 @@
 """Layered tables: a ``raw`` layer of stored sources, ``staging`` views and a ``marts`` layer.
 
-Tables are external parquet tables below a warehouse root.  Replacing a
-table writes a new version folder and re-points the catalog entry at it:
-readers never see a half-written table, a failed write leaves the previous
-version in place, a job may read the table it replaces, and no earlier
-files are deleted (old versions are left for a retention policy to expire).
-Views are recreated in each session.  Callers may prefix layer names to
-keep runs apart.
+A stored table is a folder of versions below a warehouse root.  Writing adds a
+version; publishing it creates one small marker file, which replaces the table
+in one step: readers see the version before or the one after, in any session
+that uses the same root.  Each session also gets a catalog view of the table's
+name, for SQL.  Nothing is deleted; :func:`superseded_versions` names the
+folders that a retention job may remove.
 """
 
 from __future__ import annotations
@@ -42,33 +41,75 @@ def table_location(spark: SparkSession, layer: str, name: str, root: str | None
     return f"{root or warehouse_root(spark)}/{layer}/{name}"
 
 
-def drop_table_entry(spark: SparkSession, layer: str, name: str) -> None:
-    """Forget catalog entry ``layer.name`` (an external table: its files stay)."""
-    if not spark.catalog.tableExists(f"{layer}.{name}"):
-        return
-    kind = spark.catalog.getTable(f"{layer}.{name}").tableType
-    if kind != "EXTERNAL":
-        raise RuntimeError(f"{layer}.{name} is a {kind} table; refusing to replace it")
-    spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _files(spark, path)
+    return fs.exists(p)
+
+
+def _markers(spark: SparkSession, location: str) -> list[str]:
+    """Names of the published versions, oldest first, each after its number."""
+    fs, log = _files(spark, f"{location}/_published")
+    return sorted(s.getPath().getName() for s in fs.listStatus(log)) if fs.exists(log) else []
+
+
+def _version_path(location: str, marker: str) -> str:
+    return f"{location}/{marker.split('-', 1)[1]}"
+
+
+def write_version(df: DataFrame, layer: str, name: str, root: str | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Store ``df`` as a version of ``layer.name`` that readers don't see yet; returns its folder."""
+    path = f"{table_location(df.sparkSession, layer, name, root)}/v{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
+    return path
+
+
+def publish_version(spark: SparkSession, path: str, layer: str, name: str) -> DataFrame:
+    """Make a written version the current one."""
+    location, version = path.rsplit("/", 1)
+    before = _markers(spark, location)
+    number = int(before[-1].split("-")[0]) + 1 if before else 0
+    fs, marker = _files(spark, f"{location}/_published/{number:012d}-{version}")
+    fs.create(marker, False).close()
+    return _named(spark, path, layer, name)
+
+
+def _named(spark: SparkSession, path: str, layer: str, name: str) -> DataFrame:
+    ensure_layer(spark, layer)
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, layer: str, name: str,
                   root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Create the layer if missing and replace ``layer.name`` with ``df`` as a new version.
+    """Replace ``layer.name`` with ``df`` and return the stored rows."""
+    return publish_version(spark, write_version(df, layer, name, root, partition_by), layer, name)
+
+
+def table_exists(spark: SparkSession, layer: str, name: str, root: str | None = None) -> bool:
+    return bool(_markers(spark, table_location(spark, layer, name, root)))
 
-    Returns the stored table.
-    """
-    ensure_layer(spark, layer)
-    path = f"{table_location(spark, layer, name, root)}/v-{uuid.uuid4().hex[:16]}"
-    w = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
-    drop_table_entry(spark, layer, name)
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    if partition_by:
-        spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
-    return spark.table(f"`{layer}`.`{name}`")
+
+def read_table(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
+    """The current version of a stored table, whichever session wrote it."""
+    location = table_location(spark, layer, name, root)
+    published = _markers(spark, location)
+    if not published:
+        raise LookupError(f"no stored table {layer}.{name} below {location}")
+    return _named(spark, _version_path(location, published[-1]), layer, name)
+
+
+def superseded_versions(spark: SparkSession, layer: str, name: str, keep: int = 1,
+                        root: str | None = None) -> list[str]:
+    """Folders of all published versions but the latest ``keep``, for a retention job to remove."""
+    location = table_location(spark, layer, name, root)
+    return [_version_path(location, m) for m in _markers(spark, location)[:-max(keep, 1)]]
 
 
 def publish_view(spark: SparkSession, layer: str, name: str, source: str, columns: list[str]) -> DataFrame:
@@ -77,7 +118,3 @@ def publish_view(spark: SparkSession, layer: str, name: str, source: str, column
     cols = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {cols} FROM {source}")
     return spark.table(f"`{layer}`.`{name}`")
-
-
-def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    return spark.table(f"`{layer}`.`{name}`")

@@ -1,36 +1,35 @@
 """Streaming jobs over the complaint ticket feed.
 
-The feed is a folder of parquet files that grows as tickets arrive, in
-``ingested_at`` order.  Every job keeps its progress in a checkpoint folder
-and can be stopped and restarted at any point:
+The feed is a folder of parquet files that grows as tickets arrive.  Every job
+keeps its progress in a checkpoint folder and can be stopped and restarted at
+any point:
 
 * ``ingest_tickets`` appends each ticket once to a ticket table.  Each
   micro-batch is deduplicated and anti-joined with the table's rows of the
   same dates (copies of a ticket are identical, so they share a date), so a
   replayed batch after a failure writes nothing twice, and no per-ticket
   state grows in the checkpoint.
-* ``daily_technical_counts`` keeps a table of counted technical tickets the
-  same way and, per micro-batch, rewrites only the daily rows of the dates
-  it touched.
-* ``hourly_class_windows`` uses event-time windows with a watermark: a
-  window is emitted once no on-time ticket can still reach it, through an
-  exactly-once file sink.  Windows still open when the input ends are
-  completed from the feed's tail by :func:`final_hourly_windows`.
+* ``daily_technical_counts`` and ``hourly_class_windows`` keep a table of
+  counted tickets the same way and count again the days that a micro-batch
+  touches.  A file that arrives out of order, however late, so corrects its
+  hours; nothing depends on how arrivals are split into batches.
 
 A ticket is late when it is ingested more than ``lateness_hours`` after it
-was opened (exactly the limit is on time); late tickets are left out by an
-explicit row filter, so the result does not depend on batch boundaries.
+was opened (exactly the limit is on time); late tickets are left out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cxlens.operators.complaints import MICROS_PER_HOUR, micros_between
 from cxlens.schemas import COMPLAINTS, TECHNICAL
-from cxlens.streaming.timeconv import instant_to_ntz, ntz_to_instant
+from cxlens.sources.catalog import path_exists
 
 TICKET_COLUMNS = ["ticket_id", "msisdn", "dt", "sr_classification", "opened_at", "ingested_at", "note"]
 
@@ -47,144 +46,104 @@ def on_time(df: DataFrame, lateness_hours: float = 48.0) -> DataFrame:
     return df.where(micros_between("opened_at", "ingested_at") <= F.lit(int(lateness_hours * MICROS_PER_HOUR)))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _new_rows(spark: SparkSession, batch: DataFrame, target: str, key: str = "ticket_id") -> DataFrame:
-    """Batch rows (one per key) whose key is not yet in the dt-partitioned table at ``target``."""
-    rows = batch.dropDuplicates([key])
-    if not _table_exists(spark, target):
-        return rows
-    # a handful of dates per micro-batch: they prune the table to the partitions a copy could be in
-    dates = [r["dt"] for r in rows.select("dt").distinct().collect()]
-    if not dates:
-        return rows
-    stored = spark.read.parquet(target).where(F.col("dt").isin(dates)).select(key, "dt")
-    return rows.join(stored, [key, "dt"], "left_anti")
+def start(feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+          available_now: bool) -> StreamingQuery:
+    """Run ``write`` on every micro-batch: until the feed's present end, or on and on."""
+    w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
-def _append_new(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    new = _new_rows(spark, batch, target)
-    new.write.mode("append").partitionBy("dt").parquet(target)
-    return new
+def append_new(tickets: DataFrame, target: str, day: str = "dt") -> list[dt.date]:
+    """Append tickets that the table at ``target``, partitioned by ``day``, lacks; returns the days of all."""
+    # the days of a micro-batch prune the table to the partitions that a copy could be in
+    days = [r[0] for r in tickets.select(day).distinct().collect()]
+    if days:
+        new = tickets.dropDuplicates(["ticket_id"])
+        if path_exists(tickets.sparkSession, target):
+            stored = tickets.sparkSession.read.schema(tickets.schema).parquet(target).where(F.col(day).isin(days))
+            new = new.join(stored.select("ticket_id", day), ["ticket_id", day], "left_anti")
+        new.write.mode("append").partitionBy(day).parquet(target)
+    return days
 
 
-def ingest_tickets(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+def ingest_tickets(feed: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every ticket once to the dt-partitioned ticket table at ``target``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _append_new(spark, batch.select(*TICKET_COLUMNS), target)
-
-    w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+        append_new(batch.select(*TICKET_COLUMNS), target)
+    return start(feed, write, checkpoint, available_now)
 
 
 def read_tickets(spark: SparkSession, target: str) -> DataFrame:
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], COMPLAINTS).select(*TICKET_COLUMNS)
     return spark.read.schema(COMPLAINTS).parquet(target).select(*TICKET_COLUMNS)
 
 
-def daily_technical_counts(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str,
-                           lateness_hours: float = 48.0, value: str = TECHNICAL,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep daily technical ticket and complainant counts up to date as tickets arrive.
+def _keep_counts(feed: DataFrame, chosen: Callable[[DataFrame], DataFrame], day: str, groups: list[str],
+                 root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep tickets and complainants per ``groups`` up to date.
 
-    ``root/counted`` holds the counted tickets; each micro-batch adds its
-    new on-time technical tickets there, recomputes the daily rows of every
-    date its tickets fall on, and appends them to the changelog
-    ``root/daily`` tagged with the batch id.  :func:`read_daily` takes each
-    date's row from its latest batch.  A replayed batch recomputes the same
-    rows, so replays and restarts never double count, and nothing is
-    rewritten in place.
+    ``root/counted`` holds the counted tickets.  Each micro-batch adds its own,
+    counts the days that they fall on again and appends the rows to
+    ``root/counts`` under its number.  A replayed batch gives the same rows.
     """
-    counted, daily = f"{root}/counted", f"{root}/daily"
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        tickets = on_time(batch, lateness_hours).where(F.col("sr_classification") == F.lit(value)).select(
-            "ticket_id", "dt", "msisdn")
-        _append_new(spark, tickets, counted)
-        # dates of the whole batch, not only of its new tickets: a replay after
-        # a failure between the two writes still refreshes them
-        dates = [r["dt"] for r in tickets.select("dt").distinct().collect()]
-        if not dates:
+        tickets = chosen(batch)
+        # all days of the batch, not only of new tickets: a replay after a
+        # failure between the two writes still refreshes them
+        days = append_new(tickets, f"{root}/counted", day)
+        if not days:
             return
-        touched = spark.read.parquet(counted).where(F.col("dt").isin(dates))
-        per_key = touched.groupBy("dt", "msisdn").agg(F.count(F.lit(1)).alias("_n"))
-        rows = per_key.groupBy("dt").agg(F.sum("_n").alias("technical_tickets"),
-                                         F.count("msisdn").alias("technical_complainants"))
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(daily)
+        counted = batch.sparkSession.read.schema(tickets.schema).parquet(f"{root}/counted")
+        per_key = (counted.where(F.col(day).isin(days)).groupBy(*groups, "msisdn")
+                   .agg(F.count(F.lit(1)).alias("_n")))
+        rows = per_key.groupBy(*groups).agg(F.sum("_n").alias("tickets"), F.count("msisdn").alias("complainants"))
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/counts")
+    return start(feed, write, checkpoint, available_now)
 
-    w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+
+def _latest_counts(spark: SparkSession, root: str, groups: str) -> DataFrame:
+    """Per group, the row of the latest batch that counted it; no rows before the first ticket."""
+    schema = f"{groups}, tickets long, complainants long, batch_id long"
+    path = f"{root}/counts"
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    names = rows.columns[:-3]
+    last = rows.groupBy(*names).agg(F.max(F.struct("batch_id", "tickets", "complainants")).alias("_r"))
+    return last.select(*names, "_r.tickets", "_r.complainants")
+
+
+def daily_technical_counts(feed: DataFrame, root: str, checkpoint: str, lateness_hours: float = 48.0,
+                           value: str = TECHNICAL, available_now: bool = True) -> StreamingQuery:
+    """Keep daily technical ticket and complainant counts up to date as tickets arrive."""
+    def chosen(batch: DataFrame) -> DataFrame:
+        return on_time(batch, lateness_hours).where(F.col("sr_classification") == value).select("ticket_id", "dt", "msisdn")
+    return _keep_counts(feed, chosen, "dt", ["dt"], root, checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Current daily rows: per date, the row written by the latest batch."""
-    changes = spark.read.parquet(f"{root}/daily")
-    latest = changes.groupBy("dt").agg(F.max(F.struct("batch_id", "technical_tickets",
-                                                      "technical_complainants")).alias("_r"))
-    return latest.select("dt", "_r.technical_tickets", "_r.technical_complainants")
-
-
-def _hourly(df: DataFrame, event: str) -> DataFrame:
-    """Distinct tickets and complainants per hour window and class, from deduplicated tickets."""
-    per_key = df.groupBy(F.window(event, "1 hour").alias("_w"), "sr_classification", "msisdn").agg(
-        F.count(F.lit(1)).alias("_tickets"))
-    return per_key.groupBy(F.window(F.window_time("_w"), "1 hour").alias("_w2"), "sr_classification").agg(
-        F.sum("_tickets").alias("tickets"), F.count("msisdn").alias("complainants")).select(
-        instant_to_ntz(F.col("_w2.start")).alias("window_start"), "sr_classification", "tickets", "complainants")
-
-
-def hourly_class_windows(feed: DataFrame, sink: str, checkpoint: str, lateness_hours: float = 48.0,
-                         disorder_hours: float = 24.0, available_now: bool = True,
-                         state_partitions: int | None = None) -> StreamingQuery:
-    """Hourly event-time windows of tickets per class, emitted when closed, into a parquet sink.
-
-    The watermark trails the newest opening time by ``lateness_hours`` plus
-    ``disorder_hours`` (how far arrival may stray from ``ingested_at``
-    order across micro-batches), so no on-time ticket is ever behind it.
-
-    ``state_partitions`` sets how many partitions hold the deduplication and
-    window state (fixed in the checkpoint at the first start; size it to the
-    ticket volume).  The query runs on its own copy of the session settings,
-    so the caller's session is left unchanged.
-    """
-    events = on_time(feed, lateness_hours).withColumn("_event", ntz_to_instant("opened_at"))
-    delay = f"{int((lateness_hours + disorder_hours) * 60)} minutes"
-    deduped = events.withWatermark("_event", delay).dropDuplicates(["ticket_id", "_event"])
-    w = (_hourly(deduped, "_event").writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    if state_partitions is None:
-        return w.start()
-    conf = feed.sparkSession.conf
-    before = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return w.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", before)
-
-
-def final_hourly_windows(spark: SparkSession, sink: str, landing: str, lateness_hours: float = 48.0) -> DataFrame:
-    """Emitted windows plus the windows still open at the end of the input.
-
-    Windows close in time order, so every window ending at or before the
-    latest emitted window's end is in the sink; the rest are computed from
-    the feed's tail in one batch query.
+    """Current daily rows: dt, technical_tickets, technical_complainants."""
+    return _latest_counts(spark, root, "dt date").toDF("dt", "technical_tickets", "technical_complainants")
+
+
+def hourly_class_windows(feed: DataFrame, root: str, checkpoint: str, lateness_hours: float = 48.0,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep tickets and complainants per clock hour of opening and class up to date as tickets arrive."""
+    def chosen(batch: DataFrame) -> DataFrame:
+        opened_on = F.to_date("opened_at")
+        hour = F.make_dt_interval(hours=F.hour("opened_at"))
+        return on_time(batch, lateness_hours).select(
+            "ticket_id", "msisdn", "sr_classification", opened_on.alias("opened_on"),
+            (opened_on.cast("timestamp_ntz") + hour).alias("window_start"))
+    return _keep_counts(feed, chosen, "opened_on", ["window_start", "sr_classification"], root, checkpoint, available_now)
+
+
+def read_hourly(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                lateness_hours: float = 48.0) -> DataFrame:
+    """Hourly rows: window_start, sr_classification, tickets, complainants.
+
+    With ``now``, only windows that no ticket arriving on time can reach any more.
     """
-    schema = "window_start timestamp_ntz, sr_classification string, tickets bigint, complainants bigint"
-    emitted = spark.read.schema(schema).parquet(sink) if _table_exists(spark, sink) else \
-        spark.createDataFrame([], schema)
-    closed_until = emitted.agg(F.max("window_start").alias("_m")).first()["_m"]
-    tail = on_time(spark.read.schema(COMPLAINTS).parquet(landing), lateness_hours)
-    if closed_until is not None:
-        bound = F.to_timestamp_ntz(F.lit(closed_until.isoformat(sep=" "))) + F.expr("INTERVAL 1 HOUR")
-        tail = tail.where(F.col("opened_at") >= bound)
-    tail = tail.dropDuplicates(["ticket_id"]).withColumn("_event", ntz_to_instant("opened_at"))
-    return emitted.unionByName(_hourly(tail, "_event"))
+    rows = _latest_counts(spark, root, "window_start timestamp_ntz, sr_classification string")
+    if now is None:
+        return rows
+    return rows.where(F.col("window_start") <= F.lit(now - dt.timedelta(hours=1 + lateness_hours)).cast("timestamp_ntz"))

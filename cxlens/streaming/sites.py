@@ -1,20 +1,16 @@
 """Streaming per-site data usage: network data rows joined to the location table.
 
-Each micro-batch reduces its rows to partial sums per msisdn first (a key
-holding many rows becomes one row), joins those to the location table
-reduced to (msisdn, site, matching rows), and scales the sums by the number
-of matching location rows, which equals summing every joined row.  The
-partial sums per (site, msisdn) are written once per batch id: a
-replayed batch whose partials were already committed writes nothing, and
-partials of an attempt that did not commit are never read.  The per-site
-result is a batch aggregation of the committed partials, which also gives
-the exact number of distinct subscribers per site.
+Each micro-batch reduces its rows to sums per msisdn and appends them under the
+batch's number.  Reading adds the sums up and joins the location table once,
+reduced to (msisdn, site, matching rows); scaling the sums by the matching rows
+equals summing every joined row.  A batch that is replayed after a failure
+appends its sums again, and only its latest attempt is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cxlens import schemas as S
 from cxlens.functions import kbit_to_gb, site_id
+from cxlens.sources.catalog import path_exists
+from cxlens.streaming.complaints import start
+
+_SUMS = "msisdn string, rows long, traffic double, tput_sum double, tput_n long, batch_id long, attempt long"
 
 
 def network_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,69 +31,30 @@ def network_feed(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return r.parquet(landing)
 
 
-def site_usage_partials(spark: SparkSession, feed: DataFrame, location: DataFrame, partials: str,
-                        checkpoint: str, snapshot: dt.date = S.END_DATE,
-                        available_now: bool = True) -> StreamingQuery:
-    """Stream network rows of the snapshot date into per-batch partial sums per (site, msisdn)."""
-    # location rows per (msisdn, site): every network row of the key joins each of them
-    loc = location.where(F.col("msisdn").isNotNull()).groupBy(
-        F.col("msisdn").alias("_k"), site_id().alias("site_id")).agg(F.count(F.lit(1)).alias("_loc_rows"))
-    rows = feed.where(F.col("dt") == F.lit(snapshot))
-
+def usage_sums(feed: DataFrame, sums: str, checkpoint: str, snapshot: dt.date = S.END_DATE,
+               available_now: bool = True) -> StreamingQuery:
+    """Stream network rows of the snapshot date into sums per batch and msisdn."""
     def write(batch: DataFrame, batch_id: int) -> None:
         per_key = batch.groupBy("msisdn").agg(
-            F.count(F.lit(1)).alias("_rows"), F.sum("data_traffic").alias("_traffic"),
-            F.sum("dl_throughput_4g").alias("_tput_sum"), F.count("dl_throughput_4g").alias("_tput_n"))
-        joined = per_key.join(loc, F.col("msisdn") == F.col("_k"), "left")
-        m = F.coalesce(F.col("_loc_rows"), F.lit(1))  # a key without location counts once, at a null site
-        part = joined.select(
-            "site_id", "msisdn", (F.col("_rows") * m).alias("rows"), (F.col("_traffic") * m).alias("traffic"),
-            (F.col("_tput_sum") * m).alias("tput_sum"), (F.col("_tput_n") * m).alias("tput_n"))
-        base = f"{partials}/batch_id={batch_id}"
-        if _committed_attempts(spark, base):
-            return
-        part.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:16]}")
-
-    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed_attempts(spark: SparkSession, base: str) -> list[str]:
-    """Attempt folders below ``base`` whose write job committed (a _SUCCESS marker)."""
-    fs, p = _fs(spark, base)
-    if not fs.exists(p):
-        return []
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    out = []
-    for st in fs.listStatus(p):
-        if st.isDirectory() and fs.exists(hadoop_path(st.getPath(), "_SUCCESS")):
-            out.append(st.getPath().toString())
-    return sorted(out)[:1]
-
-
-def site_usage(spark: SparkSession, partials: str) -> DataFrame:
-    """Per-site rows, distinct subscribers, data GB and mean 4G throughput from the committed partials."""
-    fs, root = _fs(spark, partials)
-    paths = []
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            if st.isDirectory():
-                paths += _committed_attempts(spark, st.getPath().toString())
-    schema = ("site_id string, msisdn string, rows bigint, traffic double, tput_sum double, tput_n bigint")
-    p = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    per_key = p.groupBy("site_id", "msisdn").agg(
-        F.sum("rows").alias("rows"), F.sum("traffic").alias("traffic"),
-        F.sum("tput_sum").alias("tput_sum"), F.sum("tput_n").alias("tput_n"))
-    g = per_key.groupBy("site_id").agg(
-        F.sum("rows").alias("rows"), F.count("msisdn").alias("subscribers"),
-        kbit_to_gb(F.sum("traffic")).alias("total_data_gb"),
-        F.sum("tput_sum").alias("_s"), F.sum("tput_n").alias("_n"))
+            F.count(F.lit(1)).alias("rows"), F.sum("data_traffic").alias("traffic"),
+            F.sum("dl_throughput_4g").alias("tput_sum"), F.count("dl_throughput_4g").alias("tput_n"))
+        (per_key.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .withColumn("attempt", F.lit(time.time_ns())).write.mode("append").parquet(sums))
+    return start(feed.where(F.col("dt") == F.lit(snapshot)), write, checkpoint, available_now)
+
+
+def site_usage(spark: SparkSession, sums: str, location: DataFrame) -> DataFrame:
+    """Per-site rows, distinct subscribers, data GB and mean 4G throughput of all rows streamed so far."""
+    parts = spark.read.schema(_SUMS).parquet(sums) if path_exists(spark, sums) else spark.createDataFrame([], _SUMS)
+    last = parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    per_key = parts.join(last, ["batch_id", "attempt"]).groupBy("msisdn").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "traffic", "tput_sum", "tput_n")])
+    places = location.where(F.col("msisdn").isNotNull()).groupBy("msisdn", site_id().alias("site_id")).agg(
+        F.count(F.lit(1)).alias("_places"))
+    times = F.coalesce("_places", F.lit(1))  # a key without location counts once, at a null site
+    g = per_key.join(places, "msisdn", "left").groupBy("site_id").agg(
+        F.sum(F.col("rows") * times).alias("rows"), F.count("msisdn").alias("subscribers"),
+        kbit_to_gb(F.sum(F.col("traffic") * times)).alias("total_data_gb"),
+        F.sum(F.col("tput_sum") * times).alias("_s"), F.sum(F.col("tput_n") * times).alias("_n"))
     return g.select("site_id", "rows", "subscribers", "total_data_gb",
                     F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_dl_throughput_4g"))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cxlens.operators import mart
 from cxlens.operators.snapshots import align
-from cxlens.sources.synth import generate
+from tests.made_up import clean_sources
 
 
 @pytest.fixture(scope="module")
 def sources(spark):
-    return generate(spark, 4000, seed=21)
+    return clean_sources(spark, 4000)
 
 
 def _rows(df):

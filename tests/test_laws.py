@@ -63,44 +63,19 @@ def test_deduplication_is_idempotent(spark, odd_dir):
     assert once.count() == twice.count() == once.select("ticket_id").distinct().count()
 
 
-def test_hot_key_split_gives_the_same_quarantine(spark, odd_dir):
-    from cxlens.plans.quality import flag_rows
-    t = spark.read.parquet(os.path.join(odd_dir, "complaints.parquet"))
-    parent = spark.read.parquet(os.path.join(odd_dir, "subscribers.parquet"))
-    plain = flag_rows(t, "complaints", parent)
-    split = flag_rows(t, "complaints", parent, hot_rows=50)  # the busiest keys take the broadcast path
-    def rows(df):
-        return sorted(map(tuple, df.select("ticket_id", F.array_sort("_reasons").alias("r")).collect()))
-    assert rows(plain) == rows(split)
-
-
 def test_upsert_order_does_not_matter(spark, odd_dir):
     from cxlens.operators.upsert import upsert_latest
-    from cxlens.sources.catalog import drop_table_entry
     subs = spark.read.parquet(os.path.join(odd_dir, "subscribers.parquet"))
     dates = [r["dt"] for r in subs.select("dt").distinct().orderBy("dt").collect()]
     results = []
-    for order in (dates, list(reversed(dates)), None):
-        drop_table_entry(spark, "t_upsert", "subs")
+    for run, order in enumerate((dates, list(reversed(dates)), None)):
+        name = f"subs_{run}"
         if order is None:
-            state = upsert_latest(spark, subs, "t_upsert", "subs")
+            state = upsert_latest(spark, subs, "t_upsert", name)
         else:
             for d in order:
-                state = upsert_latest(spark, subs.where(F.col("dt") == F.lit(d)), "t_upsert", "subs")
-        state = upsert_latest(spark, subs.where(F.col("dt") == F.lit(dates[0])), "t_upsert", "subs")
+                state = upsert_latest(spark, subs.where(F.col("dt") == F.lit(d)), "t_upsert", name)
+        state = upsert_latest(spark, subs.where(F.col("dt") == F.lit(dates[0])), "t_upsert", name)
         results.append(sorted(map(tuple, state.collect()), key=repr))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == subs.select("msisdn").distinct().count()
-
-
-def test_hot_key_join_falls_back_beyond_the_bound(spark):
-    from cxlens.operators.joins import join_key_facts
-    # made-up rows: key "h" holds most rows, keys k0..k9 one row each
-    rows = spark.createDataFrame([("h", i) for i in range(200)] + [(f"k{i}", i) for i in range(10)] + [(None, 0)],
-                                 "msisdn string, v int")
-    facts = rows.where(F.col("msisdn").isNotNull()).groupBy(F.col("msisdn").alias("_k")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    want = sorted(map(tuple, rows.join(facts, F.col("msisdn") == F.col("_k"), "left").collect()), key=repr)
-    for hot_rows, max_hot in ((100, 10), (1, 3), (1000, 10)):
-        got = join_key_facts(rows, facts, "msisdn", "_k", "_n", hot_rows=hot_rows, max_hot_keys=max_hot)
-        assert sorted(map(tuple, got.select(*rows.columns, "_k", "_n").collect()), key=repr) == want

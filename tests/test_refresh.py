@@ -1,12 +1,17 @@
 import os
+import subprocess
+import sys
 
+import pytest
 from pyspark.sql import functions as F
 
 from cxlens.plans import quality
 from cxlens.plans import refresh as rf
-from cxlens.sources import read_sources
+from cxlens.sources import read_source, read_sources
+from cxlens.sources.catalog import read_table, replace_table, superseded_versions, warehouse_root
 from cxlens.sources.csv import read_csv, write_csv
 from tests.compare import compare
+from tests.made_up import clean_sources
 
 
 def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
@@ -23,7 +28,6 @@ def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
 def test_csv_read_fails_on_bad_value(spark, tmp_path):
     path = str(tmp_path / "bad")
     write_csv(spark.createDataFrame([("1.5",)], "x string"), path)
-    import pytest
     with pytest.raises(Exception):
         read_csv(spark, path, __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromJson(
             {"type": "struct", "fields": [{"name": "x", "type": "long", "nullable": True, "metadata": {}}]})).collect()
@@ -63,27 +67,14 @@ def test_refresh_signals_failure(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     result = rf.refresh(spark, read_sources(spark, path))
     assert result.failed
-    import pytest
     with pytest.raises(quality.QualityGateError):
         result.raise_for_status()
     assert result.report.where(~F.col("passed")).count() > 0
 
 
-def _clean_sources(spark):
-    from cxlens.sources.synth import generate
-    src = generate(spark, 3000, seed=5)
-    # generated tickets carry key, date and class; give them the remaining ticket columns
-    src["complaints"] = src["complaints"].select(
-        "msisdn", "dt", "sr_classification", F.monotonically_increasing_id().alias("ticket_id"),
-        F.to_timestamp_ntz(F.concat(F.col("dt").cast("string"), F.lit(" 09:00:00"))).alias("opened_at"),
-        F.to_timestamp_ntz(F.concat(F.col("dt").cast("string"), F.lit(" 09:30:00"))).alias("ingested_at"),
-        F.lit(None).cast("string").alias("note"))
-    return src
-
-
 def test_gated_refresh_keeps_previous_mart_on_failure(spark):
     bad = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    first = rf.refresh(spark, _clean_sources(spark), gate_before_publish=True)
+    first = rf.refresh(spark, clean_sources(spark, 3000), gate_before_publish=True)
     assert not first.failed
     before = sorted(map(tuple, spark.table("marts.mart_cx_kpi_rollup").collect()), key=repr)
     assert before
@@ -91,3 +82,31 @@ def test_gated_refresh_keeps_previous_mart_on_failure(spark):
     assert result.failed
     after = sorted(map(tuple, spark.table("marts.mart_cx_kpi_rollup").collect()), key=repr)
     assert after == before
+
+
+def test_sources_with_other_columns_fail_by_name(spark, sf001, tmp_path):
+    churn = read_source(spark, sf001, "churn_label")
+    for k, (df, fault) in enumerate([(churn.withColumnRenamed("dt", "day"), "dt"),
+                                     (churn.withColumn("dt", F.col("dt").cast("string")), "dt is string")]):
+        df.write.parquet(f"{tmp_path}/{k}/churn_label.parquet")
+        with pytest.raises(ValueError, match=fault):
+            read_source(spark, f"{tmp_path}/{k}", "churn_label")
+    write_csv(churn.withColumnRenamed("dt", "day"), f"{tmp_path}/csv")
+    with pytest.raises(ValueError, match="dt missing"):
+        read_csv(spark, f"{tmp_path}/csv", churn.schema)
+    write_csv(churn.withColumn("dt", F.lit("May")), f"{tmp_path}/typed")
+    with pytest.raises(Exception, match="column dt is no date"):
+        read_csv(spark, f"{tmp_path}/typed", churn.schema).collect()
+
+
+def test_another_process_reads_the_stored_table(spark, tmp_path):
+    first = replace_table(spark, spark.range(3), "shared", "numbers")
+    replace_table(spark, spark.range(5).withColumn("more", F.lit("x")), "shared", "numbers")
+    assert first.count() == 3 and read_table(spark, "shared", "numbers").count() == 5
+    assert len(superseded_versions(spark, "shared", "numbers")) == 1
+    code = ("import sys; from cxlens.session import builder; from cxlens.sources.catalog import read_table; "
+            "s = builder('local[1]', **{'spark.ui.enabled': 'false', 'spark.sql.warehouse.dir': sys.argv[2]}).getOrCreate(); "
+            "print(read_table(s, 'shared', 'numbers', sys.argv[1]).count(), s.table('shared.numbers').columns)")
+    out = subprocess.run([sys.executable, "-c", code, warehouse_root(spark), str(tmp_path)], capture_output=True,
+                         text=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}, timeout=120)
+    assert out.stdout.split(maxsplit=1) == ["5", "['id', 'more']\n"], out.stderr

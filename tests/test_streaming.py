@@ -4,10 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from cxlens import schemas as S
 from cxlens.streaming import complaints as cs
+from cxlens.streaming import jobs
 from cxlens.streaming import sites as ss
+from tests.compare import compare
 
 H = dt.timedelta(hours=1)
 T0 = dt.datetime(2025, 6, 1, 8, 0, 0)
@@ -62,17 +65,17 @@ def _expected(rows):
             {k: (len(a), len(b)) for k, (a, b) in hourly.items()}, seen)
 
 
-def test_ticket_streams_across_a_stop(spark):
-    rows = sorted(_tickets(), key=lambda r: r[5])
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_ticket_streams_across_a_stop(spark, newest_first):
+    rows = sorted(_tickets(), key=lambda r: r[5], reverse=newest_first)  # also a file that arrives days out of order
     first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(root, "landing")
     _land(spark, first, landing, 0, 1_700_000_000)
 
     def run_all():
-        cs.ingest_tickets(spark, cs.ticket_feed(spark, landing), f"{root}/tickets", f"{root}/ck1").awaitTermination()
-        cs.daily_technical_counts(spark, cs.ticket_feed(spark, landing), f"{root}/daily",
-                                  f"{root}/ck2").awaitTermination()
+        cs.ingest_tickets(cs.ticket_feed(spark, landing), f"{root}/tickets", f"{root}/ck1").awaitTermination()
+        cs.daily_technical_counts(cs.ticket_feed(spark, landing), f"{root}/daily", f"{root}/ck2").awaitTermination()
         cs.hourly_class_windows(cs.ticket_feed(spark, landing), f"{root}/hourly", f"{root}/ck3").awaitTermination()
 
     run_all()
@@ -86,8 +89,10 @@ def test_ticket_streams_across_a_stop(spark):
                  for r in cs.read_daily(spark, f"{root}/daily").collect()}
     assert got_daily == daily
     got_hourly = {(r["window_start"], r["sr_classification"]): (r["tickets"], r["complainants"])
-                  for r in cs.final_hourly_windows(spark, f"{root}/hourly", landing).collect()}
+                  for r in cs.read_hourly(spark, f"{root}/hourly").collect()}
     assert got_hourly == hourly
+    closed = cs.read_hourly(spark, f"{root}/hourly", now=T0 + 49 * H).collect()
+    assert {r["window_start"] for r in closed} == {T0}
 
 
 def test_site_usage_stream(spark):
@@ -101,7 +106,27 @@ def test_site_usage_stream(spark):
                                 S.DEVICE_LOCATION)
     landing = os.path.join(root, "landing")
     spark.createDataFrame(data, S.NETWORK_DATA).write.parquet(landing)
-    ss.site_usage_partials(spark, ss.network_feed(spark, landing), loc, f"{root}/p", f"{root}/ck").awaitTermination()
+    ss.usage_sums(ss.network_feed(spark, landing), f"{root}/p", f"{root}/ck").awaitTermination()
     got = {r["site_id"]: (r["rows"], r["subscribers"], r["total_data_gb"], r["avg_dl_throughput_4g"])
-           for r in ss.site_usage(spark, f"{root}/p").collect()}
+           for r in ss.site_usage(spark, f"{root}/p", loc).collect()}
     assert got == {"S1": (3, 2, 2.5, 10.0), "S2": (2, 1, 2.0, 10.0), None: (1, 1, 1 / 8388608, 30.0)}
+
+
+JOBS = [(jobs.complaint_stream_ingest, jobs.COMPLAINT_STREAM_INGEST_SQL),
+        (jobs.complaint_stream_daily, jobs.COMPLAINT_STREAM_DAILY_SQL),
+        (jobs.complaint_hourly_stream, jobs.COMPLAINT_HOURLY_STREAM_SQL),
+        (jobs.site_kpi_stream, jobs.SITE_KPI_STREAM_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_stream_over_a_whole_table(spark, odd, job, sql):
+    ok, msg = compare(job(spark, odd), sql, odd)
+    assert ok, msg
+
+
+def test_feed_without_technical_tickets_gives_no_daily_rows(spark, tmp_path):
+    # a made-up ticket about billing
+    row = ("k1", T0.date(), "Billing", 1, T0, T0 + H, None)
+    spark.createDataFrame([row], S.COMPLAINTS).write.parquet(str(tmp_path / "complaints.parquet"))
+    got = jobs.complaint_stream_daily(spark, str(tmp_path))
+    assert got.columns == ["dt", "technical_tickets", "technical_complainants"] and got.count() == 0
