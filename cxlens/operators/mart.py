@@ -258,6 +258,14 @@ def kpi_rollup(sources: dict[str, DataFrame], value: str = TECHNICAL,
     return _rollup(keyed_groups(sources, value), MART_KEYS).select(*MART_COLUMNS)
 
 
+def kpi_totals(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
+    """The mart's measures over all joined rows as one group, in one row."""
+    keyed = keyed_groups(sources, value)
+    sums = [c for c in keyed.columns if c.startswith(("_s_", "_c_"))]
+    per_key = keyed.groupBy("msisdn").agg(F.max("_cmp").alias("_cmp"), F.max("_chn").alias("_chn"), *[F.sum(c).alias(c) for c in sums])
+    return _rollup(per_key, [])
+
+
 def rollup_from_wide(wide: DataFrame) -> DataFrame:
     """The KPI mart computed from joined profile rows (:func:`subscriber_wide`), row by row."""
     return aggregate_keyed(with_mart_keys(wide), MART_KEYS).select(*MART_COLUMNS)

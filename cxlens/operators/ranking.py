@@ -73,3 +73,23 @@ def nearest_rank_percentiles(df: DataFrame, value: str, group_by: list[str],
         wanted = e if wanted is None else wanted | e
     return ranked.where(wanted).groupBy(*group_by).agg(
         F.max("_group_rows").alias("n"), *picks)
+
+
+def running_totals(df: DataFrame, group_by: list[str], value: str, counts: list[str]) -> DataFrame:
+    """Add, for each of ``counts``, its sum over the group's rows with a smaller ``value`` and over the whole group.
+
+    ``df`` holds one row per group and value; nulls come first.  The new columns
+    are ``<count>_below`` and ``<count>_all``.  Rows are cut into ranges of values, so no
+    task holds a whole group: each range adds up its own rows, and starts from
+    the sums of the ranges before it.
+    """
+    shared_dir(df.sparkSession)
+    rows = df.repartitionByRange(*group_by, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = rows.groupBy(*group_by, "_range").agg(*[F.sum(c).alias(c) for c in counts])
+    group = Window.partitionBy(*group_by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*group_by, "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in counts],
+                         *[F.sum(c).over(group).alias(f"{c}_all") for c in counts])
+    inside = Window.partitionBy(*group_by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = {f"{c}_below": F.col(f"_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in counts}
+    return rows.join(starts, [*group_by, "_range"]).withColumns(below).drop("_range", *[f"_{c}" for c in counts])

@@ -13,7 +13,7 @@ from cxlens.operators import mart
 from cxlens.operators.snapshots import align
 from cxlens.operators.staging import stage_all
 from cxlens.sources import read_source, read_sources
-from cxlens.sources.catalog import replace_table
+from cxlens.sources.catalog import read_table, replace_table
 
 MART_LAYER = "marts"
 MART_TABLE = "mart_cx_kpi_rollup"
@@ -41,6 +41,11 @@ def cx_kpi_rollup(spark: SparkSession, data_dir: str, layer: str = MART_LAYER) -
     return replace_table(spark, build_mart(spark, data_dir), layer, MART_TABLE)
 
 
+def stored_mart(spark: SparkSession, layer: str = MART_LAYER) -> DataFrame:
+    """The mart as the latest refresh stored it, whichever process did; nothing is computed again."""
+    return read_table(spark, layer, MART_TABLE)
+
+
 def cx_kpi_rollup_aligned(spark: SparkSession, data_dir: str, end_date: dt.date = S.END_DATE) -> DataFrame:
     """The KPI mart after aligning each source to its own snapshot date."""
     return mart.kpi_rollup(align(_staged_sources(spark, data_dir), end_date))

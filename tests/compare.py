@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("subscribers", "device_location", "network_voice", "network_data", "complaints",
-          "churn_label", "customer", "orders")
+          "churn_label", "location_history", "network_history", "customer", "orders")
 
 
 def data_root() -> str:
