@@ -52,9 +52,10 @@ def test_value_and_orphan_reports_sum_to_failures(spark, odd_dir, suite):
         assert orphans.get(name, 0) == suite[name]
 
 
-def test_gate_is_empty_exactly_when_all_pass(spark, odd_dir, suite):
-    failing = quality.quality_gate(spark, odd_dir).collect()
-    assert {r["check_name"] for r in failing} == {k for k, v in suite.items() if v > 0}
+def test_gate_raises_with_exactly_the_failing_checks(spark, odd_dir, suite):
+    with pytest.raises(quality.QualityGateError) as failed:
+        quality.quality_gate(spark, odd_dir)
+    assert {r["check_name"] for r in failed.value.recorded.collect()} == {k for k, v in suite.items() if v > 0}
 
 
 def test_deduplication_is_idempotent(spark, odd_dir):
