@@ -6,13 +6,16 @@ Each takes (spark, data_dir) and returns a DataFrame; ``data_dir`` holds
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxlens.llm import (decontamination, language_id, mixing, near_duplicates, neighbours, quality, secrets,
-                        token_counts, toxicity, warc)
+from cxlens.llm import (bpe, clusters, decontamination, language_id, mixing, near_duplicates, neighbours, quality,
+                        secrets, token_counts, toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +86,25 @@ def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = mixing.fit_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")))
     return mixing.mix(docs, model).select("doc_id", "n_tokens", "domain_chances", "rate", "copies")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster around one of 40 centroids, with the distances within clusters."""
+    return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def _ids_digest(ids: pd.Series) -> pd.Series:
+    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
+    return ids.map(lambda i: hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest())
+
+
+def document_bpe(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again: their number, and digests of ids and decoded text.
+
+    ``tokenizer`` is the vocabulary's JSON file; by default it lies in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, data_dir, "documents"), definition), definition)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.pandas_udf(_ids_digest, "string")("ids").alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
