@@ -18,10 +18,11 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
@@ -29,9 +30,11 @@ WORD_END = "</w>"
 _END = "\0"
 _NEVER, _START = 1 << 62, -2
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Texts that are encoded or decoded at a time.
+ROWS = 256
 #: Unicode's white space.
-_SPACE = "\\t-\\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _byte_letters() -> list[str]:
@@ -51,7 +54,6 @@ class Vocabulary:
             raise ValueError(f"not a BPE vocabulary whose words end with {WORD_END}")
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in (ids | self.special).items()}
         self.merged: dict[tuple[int, int], int] = {}
         self.rank, self.left, self.right = ([-1] * (max(ids.values()) + 1) for _ in range(3))
         for rank, (a, b) in enumerate(model["merges"]):
@@ -74,7 +76,7 @@ class Vocabulary:
         self.words = regex.compile(rf"{marks}|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
         self.ascii_words = re.compile(rf"{marks}|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.library = Tokenizer.from_str(definition)
+        self.definition, self.library = definition, None
 
     def stay_apart(self, a: int, b: int, until: int = _NEVER) -> bool:
         """Whether no merge of a rank below ``until`` joins text that begins with token a and goes on with token b.
@@ -125,6 +127,7 @@ class Vocabulary:
         if text.isascii():
             return self.ascii_words.findall(text.lower())
         if "Cn" in map(unicodedata.category, set(text)):  # characters that only the tokenizer's own tables may know
+            self.library = self.library or Tokenizer.from_str(self.definition)
             pieces = self.library.pre_tokenizer.pre_tokenize_str(plain := self.library.normalizer.normalize_str(text))
             return [plain[a:b] for _, (a, b) in pieces]
         # sigma has one small form here, also at the end of a word
@@ -148,38 +151,55 @@ class Vocabulary:
             out.extend(chain.from_iterable(map(self.known.__getitem__, words)))
         return out
 
-    def decode(self, ids: Iterator[int]) -> str:
-        """The tokens of the ids, word ends included, parted by blanks."""
-        return " ".join(map(self.names.__getitem__, ids))
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_vocabulary(definition: str) -> Vocabulary:
     """A vocabulary that all texts of a worker share."""
     return Vocabulary(definition)
 
 
+@lru_cache(maxsize=1)
+def load_names(definition: str) -> dict[int, str]:
+    """The text of every token, word ends and special tokens included."""
+    spec = json.loads(definition)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that the results of long texts don't add up."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids) for every document: the token ids of its whole text.
+    """(doc_id, n_tokens, ids) for every document: the token ids of its whole text.
 
-    ``definition`` is the tokenizer's JSON.  Null and empty texts, and texts of
-    blanks only, have an empty list.  Repeated rows are encoded each.
+    ``definition`` is the tokenizer's JSON.  ``ids`` holds unsigned 32-bit integers in
+    little-endian order, as files of training tokens do.  Null and empty texts, and
+    texts of blanks only, have none.  Repeated rows are encoded each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(shared.value)
-        return pd.Series([np.array(vocabulary.encode(t or ""), np.int32) for t in texts], dtype=object)
-    encode.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return docs.select(F.col(id_col).alias("doc_id"), F.pandas_udf(encode, "array<int>")(text_col).alias("ids"))
+        for part in _parts(batches):
+            ids = [np.array(vocabulary.encode(t or ""), "<u4") for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array((i.tobytes() for i in ids), pa.binary())],
+                ["doc_id", "n_tokens", "ids"])
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """Add ``decoded``, the text of the token ids in ``ids``; null ids give an empty text."""
+    """Add ``decoded``: the tokens that ``ids`` stands for, word ends included, parted by blanks."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
-
-    def decode(ids: pd.Series) -> pd.Series:
-        vocabulary = load_vocabulary(shared.value)
-        return pd.Series([vocabulary.decode(i.tolist() if i is not None else ()) for i in ids], dtype=object)
-    decode.__annotations__ = {"ids": pd.Series, "return": pd.Series}
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
+    columns = encoded.columns
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = load_names(shared.value)
+        for part in _parts(batches):
+            texts = (" ".join(map(names.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in part.column("ids").to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*columns, "decoded"])
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))

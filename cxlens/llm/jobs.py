@@ -6,11 +6,8 @@ Each takes (spark, data_dir) and returns a DataFrame; ``data_dir`` holds
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,11 +90,6 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
 
 
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda i: hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest())
-
-
 def document_bpe(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again: their number, and digests of ids and decoded text.
 
@@ -106,5 +98,4 @@ def document_bpe(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, data_dir, "documents"), definition), definition)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.pandas_udf(_ids_digest, "string")("ids").alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ def definition():
         return file.read()
 
 
-def test_random_texts_round_trip(definition):
+def test_random_texts(definition):
     # made-up texts of repeated letters, marks, odd spaces, new and rare characters, and special tokens
     pick = random.Random(5)
     letters = "aaabbbtheinrs'’ éÉßΣςσİ中文字 \t\n\x85\x1c0123½²Ⅷ!?<|>endoftext\U0001f642́각ᲉꟋ_-"
@@ -25,16 +26,15 @@ def test_random_texts_round_trip(definition):
         text = "".join(pick.choices(letters, k=pick.randrange(30))) + pick.choice(["", "", "<|endoftext|>", "<|ENDOFTEXT|>x"])
         want = library.encode(text, add_special_tokens=False).ids
         assert vocabulary.encode(text) == want, ascii(text)
-        assert vocabulary.decode(want) == library.decode(want, skip_special_tokens=False)
 
 
 def test_whole_documents(spark, odd_docs, no_docs, definition):
     got = bpe.decode_ids(bpe.encode_texts(odd_docs, definition), definition).collect()
     library = Tokenizer.from_str(definition)
     texts = [*enumerate(ODD_TEXTS), (3, "word"), (None, "no id here")]
-    want = [(i, e.ids, library.decode(e.ids, skip_special_tokens=False))
+    want = [(i, len(e.ids), e.ids, library.decode(e.ids, skip_special_tokens=False))
             for i, e in ((i, library.encode(t or "", add_special_tokens=False)) for i, t in texts)]
-    assert [(r.doc_id, r.ids, r.decoded) for r in got] == want
+    assert [(r.doc_id, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in got] == want
     assert bpe.encode_texts(no_docs, definition).count() == 0
 
 
