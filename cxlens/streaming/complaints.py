@@ -13,6 +13,8 @@ any point:
   counted tickets the same way and count again the days that a micro-batch
   touches.  A file that arrives out of order, however late, so corrects its
   hours; nothing depends on how arrivals are split into batches.
+* ``hourly_class_windows`` also writes each window once, as soon as no ticket
+  on time can reach it any more, for readers that can't take corrections.
 
 A ticket is late when it is ingested more than ``lateness_hours`` after it
 was opened (exactly the limit is on time); late tickets are left out.
@@ -79,9 +81,28 @@ def read_tickets(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(COMPLAINTS).parquet(target).select(*TICKET_COLUMNS)
 
 
+def arrived(batch: DataFrame, batch_id: int, root: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """When the latest ticket was ingested, up to the batches before this one and with it; kept in ``root/arrived``."""
+    spark, path = batch.sparkSession, f"{root}/arrived"
+    schema = "batch_id long, latest timestamp_ntz"
+    now = batch.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.max("ingested_at").alias("latest"))
+    now.write.mode("append").parquet(path)
+    latest = spark.read.schema(schema).parquet(path).agg(
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max(F.when(F.col("batch_id") <= batch_id, F.col("latest")))).first()
+    return latest[0], latest[1]
+
+
+def write_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to the table at ``path``, unless an earlier attempt has done so."""
+    folder = f"{path}/batch_id={batch_id}"
+    if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("append").parquet(folder)
+
+
 def _keep_counts(feed: DataFrame, chosen: Callable[[DataFrame], DataFrame], day: str, groups: list[str],
-                 root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Keep tickets and complainants per ``groups`` up to date.
+                 root: str, checkpoint: str, available_now: bool,
+                 then: Callable[[DataFrame, int], None] = lambda batch, batch_id: None) -> StreamingQuery:
+    """Keep tickets and complainants per ``groups`` up to date, and call ``then`` after each micro-batch.
 
     ``root/counted`` holds the counted tickets.  Each micro-batch adds its own,
     counts the days that they fall on again and appends the rows to
@@ -93,12 +114,13 @@ def _keep_counts(feed: DataFrame, chosen: Callable[[DataFrame], DataFrame], day:
         # failure between the two writes still refreshes them
         days = append_new(tickets, f"{root}/counted", day)
         if not days:
-            return
+            return then(batch, batch_id)
         counted = batch.sparkSession.read.schema(tickets.schema).parquet(f"{root}/counted")
         per_key = (counted.where(F.col(day).isin(days)).groupBy(*groups, "msisdn")
                    .agg(F.count(F.lit(1)).alias("_n")))
         rows = per_key.groupBy(*groups).agg(F.sum("_n").alias("tickets"), F.count("msisdn").alias("complainants"))
         rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/counts")
+        then(batch, batch_id)
     return start(feed, write, checkpoint, available_now)
 
 
@@ -127,14 +149,39 @@ def read_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_class_windows(feed: DataFrame, root: str, checkpoint: str, lateness_hours: float = 48.0,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep tickets and complainants per clock hour of opening and class up to date as tickets arrive."""
+    """Keep tickets and complainants per clock hour of opening and class up to date as tickets arrive.
+
+    A window is closed once a ticket arrives that was ingested more than ``lateness_hours``
+    after its end.  It is then written to ``root/closed`` and not again (:func:`read_closed`).
+    """
+    def close(batch: DataFrame, batch_id: int) -> None:
+        before, now = arrived(batch, batch_id, root)
+        if now is not None:
+            closed = read_hourly(batch.sparkSession, root, now, lateness_hours)
+            if before is not None:
+                closed = closed.where(F.col("window_start") > F.lit(_last_closed(before, lateness_hours)).cast("timestamp_ntz"))
+            write_once(closed, f"{root}/closed", batch_id)
+
     def chosen(batch: DataFrame) -> DataFrame:
         opened_on = F.to_date("opened_at")
         hour = F.make_dt_interval(hours=F.hour("opened_at"))
         return on_time(batch, lateness_hours).select(
             "ticket_id", "msisdn", "sr_classification", opened_on.alias("opened_on"),
             (opened_on.cast("timestamp_ntz") + hour).alias("window_start"))
-    return _keep_counts(feed, chosen, "opened_on", ["window_start", "sr_classification"], root, checkpoint, available_now)
+    return _keep_counts(feed, chosen, "opened_on", ["window_start", "sr_classification"], root, checkpoint, available_now, close)
+
+
+def _last_closed(now: dt.datetime, lateness_hours: float) -> dt.datetime:
+    """The latest start of an hour that no ticket arriving on time from now on can fall into."""
+    return now - dt.timedelta(hours=1 + lateness_hours)
+
+
+def read_closed(spark: SparkSession, root: str) -> DataFrame:
+    """The closed hourly windows, as they were when they closed."""
+    schema = "window_start timestamp_ntz, sr_classification string, tickets long, complainants long"
+    path = f"{root}/closed"
+    return (spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)).select(
+        "window_start", "sr_classification", "tickets", "complainants")
 
 
 def read_hourly(spark: SparkSession, root: str, now: dt.datetime | None = None,
@@ -146,4 +193,4 @@ def read_hourly(spark: SparkSession, root: str, now: dt.datetime | None = None,
     rows = _latest_counts(spark, root, "window_start timestamp_ntz, sr_classification string")
     if now is None:
         return rows
-    return rows.where(F.col("window_start") <= F.lit(now - dt.timedelta(hours=1 + lateness_hours)).cast("timestamp_ntz"))
+    return rows.where(F.col("window_start") <= F.lit(_last_closed(now, lateness_hours)).cast("timestamp_ntz"))

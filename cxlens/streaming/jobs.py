@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cxlens.session import new_work_dir
 from cxlens.sources import read_source
 from cxlens.sources.tables import table_path
+from cxlens.streaming import alerts
 from cxlens.streaming import complaints as cs
 from cxlens.streaming import sites as ss
 
@@ -43,6 +44,16 @@ def complaint_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.read_hourly(spark, out)
 
 
+def repeat_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with three or more technical tickets within a week, one alert a week at most.
+
+    The table's files come in no order of arrival, so all are taken in one micro-batch.
+    """
+    out = new_work_dir(spark, "fault-alerts")
+    alerts.repeat_alerts(cs.ticket_feed(spark, _arriving(data_dir, "complaints")), out, f"{out}/progress").awaitTermination()
+    return alerts.all_alerts(spark, out)
+
+
 def site_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data usage per serving site."""
     out = new_work_dir(spark, "usage-stream")

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 
 from cxlens import schemas as S
+from cxlens.streaming import alerts
 from cxlens.streaming import complaints as cs
 from cxlens.streaming import jobs
 from cxlens.streaming import sites as ss
@@ -93,6 +95,52 @@ def test_ticket_streams_across_a_stop(spark, newest_first):
     assert got_hourly == hourly
     closed = cs.read_hourly(spark, f"{root}/hourly", now=T0 + 49 * H).collect()
     assert {r["window_start"] for r in closed} == {T0}
+    if not newest_first:
+        # written once, when the first ticket came that was ingested 48 hours after the window's end
+        last = max(r[5] for r in rows)
+        written = [(r["window_start"], r["sr_classification"], r["tickets"], r["complainants"]) for r in cs.read_closed(spark, f"{root}/hourly").collect()]
+        assert sorted(written, key=repr) == sorted(((*k, *v) for k, v in hourly.items() if k[0] + 49 * H <= last), key=repr)
+
+
+def _alerts(rows):
+    """Alerts by going through each line's tickets."""
+    lines, out = {}, []
+    for key, _, cls, tid, opened, ingested, _ in {r[3]: r for r in rows}.values():
+        if cls == "Technical" and key is not None and ingested - opened <= 48 * H:
+            lines.setdefault(key, []).append((opened, tid))
+    for key, tickets in lines.items():
+        last = None
+        for i, (opened, tid) in enumerate(sorted(tickets)):
+            recent = sum(o >= opened - 168 * H for o, _ in sorted(tickets)[:i + 1])
+            if recent >= 3 and (last is None or opened - last > 168 * H):
+                out.append((tid, key, opened, recent))
+                last = opened
+    return sorted(out)
+
+
+def test_alerts_are_final_and_written_once(spark):
+    pick = random.Random(3)
+    rows = []
+    for tid in range(300):  # made-up tickets of few lines, some late, some exactly a week apart
+        opened = T0 + pick.randrange(60 * 8) * 3 * H
+        rows.append((pick.choice(["k1", "k2", "k3", None]), opened.date(), pick.choice(["Technical", "Technical", "Billing"]), tid, opened,
+                     opened + pick.choice([0.1, 20, 48, 50]) * H, None))
+    rows = sorted(rows + rows[:40], key=lambda r: r[5])
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = []
+    for part, at in enumerate(range(0, len(rows), 120)):
+        _land(spark, rows[at:at + 120], f"{root}/landing", part, 1_700_000_000 + 100 * part)
+        alerts.repeat_alerts(cs.ticket_feed(spark, f"{root}/landing"), root, f"{root}/ck").awaitTermination()
+        now = sorted(map(tuple, alerts.read_alerts(spark, root).collect()))
+        assert set(written) <= set(now)
+        written = now
+    assert written and set(written) <= set(_alerts(rows))
+    assert sorted(map(tuple, alerts.all_alerts(spark, root).collect())) == _alerts(rows)
+
+
+def test_alerts_over_a_whole_table(spark, odd):
+    rows = spark.read.parquet(f"{odd}/complaints.parquet").select(*S.COMPLAINTS.fieldNames()).collect()
+    assert sorted(map(tuple, jobs.repeat_fault_alerts(spark, odd).collect())) == _alerts(rows)
 
 
 def test_site_usage_stream(spark):
