@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cxlens import schemas as S
-from cxlens.functions.columns import repaired_key
+from cxlens.functions.columns import kbit_to_gb, repaired_key
 from cxlens.operators import mart
 from cxlens.operators.snapshots import align, current_network, current_subscribers, on_date, one_row_per_key, trailing
 from cxlens.operators.upsert import latest_per_key
 from cxlens.sources import read_source, read_sources
+from cxlens.sources.catalog import replace_table
 
 KPIS = [c for c in S.MART_COLUMNS if c not in S.MART_KEYS]
 
@@ -70,6 +72,38 @@ def cx_kpi_rollup_clean(spark: SparkSession, data_dir: str, end_date: dt.date =
     return mart.kpi_rollup(clean_sources(spark, data_dir, end_date))
 
 
+def public_groups(keyed: DataFrame, dims: list[str], least: int) -> DataFrame:
+    """The mart's measures for groups of at least ``least`` subscribers, grouped by as many of ``dims`` as that allows.
+
+    ``keyed`` has one row for each subscriber (:func:`cxlens.operators.mart.keyed_groups`).
+    Groups that are too small are added up without the last dimension, then without the
+    last two, and so on; what is too small even then is left out.  An average or a total of
+    fewer than ``least`` known values is null.
+    """
+    measures = [c[3:] for c in keyed.columns if c.startswith("_s_")]
+    totals = {"total_subs": F.count("msisdn"), "total_technical_complaints": F.sum("_cmp"), "total_churned_users": F.sum("_chn")}
+    sums = [f"_{x}_{m}" for m in measures for x in "sc"]
+    left = keyed.groupBy(*dims).agg(*[e.alias(n) for n, e in totals.items()], *[F.sum(c).alias(c) for c in sums]).checkpoint()
+    levels = []
+    for n in range(len(dims), -1, -1):
+        if n < len(dims):
+            left = left.groupBy(*dims[:n]).agg(*[F.sum(c).alias(c) for c in [*totals, *sums]])
+        levels.append(left.where(F.col("total_subs") >= least).select(
+            F.lit(n).alias("grouping_level"), *[F.col(d) if d in dims[:n] else F.lit(None).cast("string").alias(d) for d in dims], *totals, *sums))
+        left = left.where(F.col("total_subs") < least)
+    published = reduce(DataFrame.unionByName, levels)
+    known = lambda m, value: F.when(F.col(f"_c_{m}") >= least, value)
+    kpis = {k: F.col(k) for k in totals} | {k: known(m, F.col(f"_s_{m}") / F.col(f"_c_{m}")) for k, m in mart.MEAN_MEASURES.items()}
+    kpis |= {k: known(m, kbit_to_gb(f"_s_{m}") if in_kbit else F.col(f"_s_{m}")) for k, (m, in_kbit) in mart.SUM_MEASURES.items()}
+    return published.select("grouping_level", *dims, *[kpis[k].alias(k) for k in KPIS])
+
+
+def kpi_mart_public(spark: SparkSession, data_dir: str, end_date: dt.date = S.END_DATE, min_subs: int = 10) -> DataFrame:
+    """The clean mart for readers outside the company, stored apart: no row stands for fewer than ``min_subs`` subscribers."""
+    keyed = mart.keyed_groups(clean_sources(spark, data_dir, end_date))
+    return replace_table(spark, public_groups(keyed, mart.SUBTOTAL_DIMS, min_subs), "public", "kpi_mart")
+
+
 def _by_kpi(row: DataFrame, name: str) -> DataFrame:
     """(kpi, name) from one row that holds every KPI."""
     return row.select(F.inline(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias(name)) for k in KPIS])))

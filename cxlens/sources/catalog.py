@@ -4,7 +4,7 @@ A stored table is a folder of versions below a warehouse root.  Writing adds a
 version; publishing it creates one small marker file, which replaces the table
 in one step: readers see the version before or the one after, in any session
 that uses the same root.  Each session also gets a catalog view of the table's
-name, for SQL.  Nothing is deleted; :func:`superseded_versions` names the
+name, for SQL.  Publishing deletes nothing; :func:`superseded_versions` names the
 folders that a retention job may remove.
 """
 
@@ -112,6 +112,15 @@ def superseded_versions(spark: SparkSession, layer: str, name: str, keep: int =
     return [_version_path(location, m) for m in _markers(spark, location)[:-max(keep, 1)]]
 
 
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Delete the files of a version; for jobs that wrote it themselves and have published a later one since."""
+    location, version = path.rsplit("/", 1)
+    if _markers(spark, location)[-1].endswith(f"-{version}"):
+        raise ValueError(f"{path} is the current version")
+    fs, folder = _files(spark, path)
+    fs.delete(folder, True)
+
+
 def publish_view(spark: SparkSession, layer: str, name: str, source: str, columns: list[str]) -> DataFrame:
     """Create or replace view ``layer.name`` as a projection of stored table ``source``."""
     ensure_layer(spark, layer)

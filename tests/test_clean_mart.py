@@ -84,3 +84,28 @@ def test_text_variants(spark):
         "i", clean_mart.declared("t", S.SCREEN_TYPES).alias("screen"), clean_mart.clean_site("t").alias("site")).orderBy("i").collect()
     assert [(r.screen, r.site) for r in got] == [(variant_of(t, S.SCREEN_TYPES), site(t)) for t in texts]
     assert [r.screen for r in got[:4]] == ["Smartphone"] * 3 + ["Feature Phone"]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_public_mart_hides_small_groups(spark, which):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    left, want = list(clean_rows(spark, path)), {}
+    dims = ["site_id", "screen_type", "p_segment", "tenure_bucket"]
+    for n in range(4, -1, -1):
+        groups = defaultdict(list)
+        for row in left:
+            groups[(n, *[row[d] for d in dims[:n]], *[None] * (4 - n))].append(row)
+        want |= {k: rows for k, rows in groups.items() if len(rows) >= 10}
+        left = [row for rows in groups.values() if len(rows) < 10 for row in rows]
+    got = {(r.grouping_level, *[r[d] for d in dims]): r for r in clean_mart.kpi_mart_public(spark, path).collect()}
+    assert got.keys() == want.keys() and len(left) < 10
+    for key, rows in want.items():
+        arpu = [r["arpu"] for r in rows if r["arpu"] is not None]
+        fast = [r["dl_throughput_5g"] for r in rows if r.get("dl_throughput_5g") is not None]
+        data = [r["data_traffic"] for r in rows if r.get("data_traffic") is not None]
+        r = got[key]
+        assert (r.total_subs, r.total_technical_complaints, r.total_churned_users) == (
+            len(rows), sum(x["technical"] for x in rows), sum(x["churned"] for x in rows))
+        for value, known, result in ((r.avg_arpu, arpu, lambda: sum(arpu) / len(arpu)), (r.avg_dl_throughput_5g, fast, lambda: sum(fast) / len(fast)),
+                                     (r.total_data_gb, data, lambda: sum(data) / 8388608)):
+            assert value == (pytest.approx(result()) if len(known) >= 10 else None)
