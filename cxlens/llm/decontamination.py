@@ -85,9 +85,9 @@ class ItemIndex:
                                cells % max(1, self.n_blocks), most)
         self.most = np.maximum.reduceat(weight, start[:-1]) if len(self.words) else weight
 
-    def candidates(self, hashes: np.ndarray) -> dict[int, tuple[float, int]]:
-        """Items that a passage of the text retrieves: their best share of the own score, and that passage's start."""
-        found: dict[int, tuple[float, int]] = {}
+    def candidates(self, hashes: np.ndarray) -> dict[int, list[tuple[float, int]]]:
+        """Items that passages of the text retrieve: for each passage the share of the item's own score, and its start."""
+        found: dict[int, list[tuple[float, int]]] = {}
         if not len(self.words) or not len(hashes):
             return found
         word = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -105,23 +105,25 @@ class ItemIndex:
                 continue
             scores = self.postings.sums(words, self.n_pieces)
             for piece in np.flatnonzero(scores >= LEAST_SCORE):
-                k = self.item[piece]
-                if scores[piece] > found.get(k, (0.0, 0))[0]:
-                    found[k] = (float(scores[piece]), int(at))
+                found.setdefault(self.item[piece], []).append((float(scores[piece]), int(at)))
         return found
 
     def hits(self, hashes: np.ndarray) -> list[dict]:
-        """The retrieved items whose question and answer do occur in the text near the passage."""
+        """The retrieved items whose question and answer do occur in the text near one of the passages, the best such one."""
         out = []
-        for k, (score, at) in self.candidates(hashes).items():
+        for k, passages in self.candidates(hashes).items():
             question, answer = self.questions[k], self.answers[k]
             span = len(question) + len(answer)
-            near = hashes[max(0, at - span):at + PASSAGE_WORDS + span]
             size = min(5, len(question))
-            shared = np.isin(shingles(question, size), shingles(near, size)).mean() if size else 1.0
-            answered = np.isin(answer, near).mean() if len(answer) else 1.0
-            if shared >= QUESTION_OVERLAP and answered >= ANSWER_OVERLAP:
-                out.append({"item_id": self.ids[k], "score": score, "question": float(shared), "answer": float(answered)})
+            asked = shingles(question, size)
+            # a passage with an excerpt may score as high as the one with the whole item
+            for score, at in sorted(passages, key=lambda p: (-p[0], p[1])):
+                near = hashes[max(0, at - span):at + PASSAGE_WORDS + span]
+                shared = np.isin(asked, shingles(near, size)).mean() if size else 1.0
+                answered = np.isin(answer, near).mean() if len(answer) else 1.0
+                if shared >= QUESTION_OVERLAP and answered >= ANSWER_OVERLAP:
+                    out.append({"item_id": self.ids[k], "score": score, "question": float(shared), "answer": float(answered)})
+                    break
         return out
 
 

@@ -49,12 +49,13 @@ class DomainModel:
 def fit_domains(docs: DataFrame, labels: DataFrame, ridge: float = 1e-3, steps: int = 300) -> DomainModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, domain), by softmax regression on words.
 
-    A sample of at most 1,000 documents per domain is used.
+    A sample of at most 1,000 documents per domain is used.  Without labelled
+    documents, all belong to one domain, ``und``.
     """
     sample = word_sample(docs, labels, F.col("domain"), SAMPLE_PER_DOMAIN)
     domains = sorted(r[0] for r in sample.select("label").distinct().collect())
     if not domains:
-        raise ValueError("no labelled document to learn domains from")
+        return DomainModel(["und"], WordWeights(np.empty(0, np.uint64), np.empty((0, 1))), np.zeros(1))
     keys = select_words(sample, domains, WORDS_PER_DOMAIN)[0]
     labels, x = design(sample, keys)
     label, x = np.searchsorted(domains, labels.astype(str)), np.hstack([x, np.ones((len(x), 1))])

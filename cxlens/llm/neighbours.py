@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Queries of one pass over the candidates, and candidates of one tile.
 QUERY_BLOCK, TILE = 4_096, 2_048
+#: Rounding error of a distance in double precision, as a share of the two vectors' lengths: the root of that of its square.
+DOUBLE_ERROR = 1e-7
 
 
 @dataclass
@@ -68,17 +70,23 @@ def _search(queries: pd.DataFrame, k: int):
                 other, y = part["id"].to_numpy(), np.stack(part["v"].to_numpy())
                 tile = Rounded.of(y)
                 about = rounded.distances(tile)
-                slack = rounded.error[:, None] + tile.error + 1e-9
+                slack = rounded.error[:, None] + tile.error + DOUBLE_ERROR * (np.sqrt(rounded.norm)[:, None] + np.sqrt(tile.norm))
                 # no more than k candidates are surely nearer than the k-th smallest upper bound
                 bound = np.full(len(ids), np.inf)
-                if len(other) > k:
-                    bound = np.partition(about + slack, k, axis=1)[:, k]
+                last = k + len(other) - len(np.unique(other))  # rows that repeat an id take no place
+                if len(other) > last:
+                    bound = np.partition(about + slack, last, axis=1)[:, last]
                 bound = np.minimum(bound, [-h[0][0] if len(h) == k else np.inf for h in best])
                 for q, c in zip(*np.nonzero(about - slack <= bound[:, None])):
                     if other[c] == ids[q]:
                         continue
                     entry = (-float(np.sqrt(((x[q] - y[c]) ** 2).sum())), -int(other[c]))
-                    if len(best[q]) < k:
+                    again = next((e for e in best[q] if e[1] == entry[1]), None)
+                    if again is not None:
+                        if entry > again:
+                            best[q][best[q].index(again)] = entry
+                            heapq.heapify(best[q])
+                    elif len(best[q]) < k:
                         heapq.heappush(best[q], entry)
                     elif entry > best[q][0]:
                         heapq.heapreplace(best[q], entry)

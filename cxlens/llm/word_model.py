@@ -28,6 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, rows_per_
 
     The documents are those whose hashed id comes first, so the sample doesn't
     depend on the order or number of partitions.  Labels must take few values.
+    ``features`` is made from the column ``text``.
     """
     known = (labels.select(F.col(id_col).alias("_id"), label.alias("label")).where("_id is not null and label is not null")
              .dropDuplicates(["_id"]))
@@ -35,8 +36,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, rows_per_
     chosen = known.limit(0)
     for v in values:
         chosen = chosen.union(known.where(F.col("label") == v).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label))
-    return (docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select("_id", "label", features.alias("f"))
-            .select("_id", "label", "f.*"))
+    # only id and text, as other columns of the documents may be called like those made here
+    texts = docs.select(F.col(id_col).alias("_id"), F.col("text").alias("text"))
+    return texts.join(F.broadcast(chosen), "_id").select("_id", "label", features.alias("f")).select("_id", "label", "f.*")
 
 
 def word_sample(docs: DataFrame, labels: DataFrame, label: Column, rows_per_label: int) -> DataFrame:

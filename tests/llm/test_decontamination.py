@@ -16,3 +16,15 @@ def test_leaked_items_are_found(spark, odd_docs, no_docs):
     assert {r.doc_id for r in drop_contaminated(table, bench).collect()} == {i for i, _ in docs} - set(range(100, 105))
     assert drop_contaminated(odd_docs, bench).count() >= 7 and contaminated(no_docs, bench).count() == 0
     assert drop_contaminated(odd_docs, bench.limit(0)).count() == 9
+
+
+def test_an_excerpt_does_not_hide_the_whole_item(spark):
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(600)]
+    text = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    items = [(i, f"{text(110)}. {text(12)}.") for i in range(20)]
+    # made-up documents: the first 64 words of an item, then much other text, then all of the item
+    docs = [(i, f"{' '.join(item.split()[:64])} {text(700)} {item} {text(50)}") for i, item in items]
+    bench = split_items(spark.createDataFrame(items, "item_id long, text string"))
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}

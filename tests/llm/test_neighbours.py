@@ -21,3 +21,16 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
 
 def test_no_vectors(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), "id % 2 = 0").count() == 0
+
+
+def test_equal_and_repeated_vectors(spark):
+    # vectors that 8 bits hold exactly, each many times under its own id, and every row twice
+    rng = np.random.default_rng(6)
+    x = rng.choice([-0.1, 0.1], size=(6, 64))[rng.integers(0, 6, 400)]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows[::-1] + rows, "vec_id long, embedding array<double>").repartition(3)
+    found = {}
+    for r in neighbours.nearest_neighbours(vectors, "id % 40 = 0").orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    distance = lambda q, i: float(np.sqrt(((x[q] - x[i]) ** 2).sum()))
+    assert found == {q: [i for _, i in sorted((distance(q, i), i) for i in range(400) if i != q)[:10]] for q in range(0, 400, 40)}
