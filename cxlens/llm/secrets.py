@@ -32,8 +32,8 @@ NAME_WEIGHTS = {
 }
 #: A literal needs this much from its name (at most 3), its mix of characters and its length together.
 LEAST_SCORE = 4.5
-_OPERATOR = re.compile(r":=|=>|=(?![=~])|:(?![:/])")
-_NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)["'\]]*[ \t]*$""", re.ASCII)
+#: A name and the operator that gives it a value.  Each run of name characters is tried once, from its start.
+_TARGET = re.compile(r"""(?<![\w$.-])[\d.-]*([A-Za-z_$][\w$.-]*)["'\]]*[ \t]*(?::=|=>|=(?![=~])|:(?![:/]))""", re.ASCII)
 _TERM = re.compile(r"""[ \t]*(?:(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')|([A-Za-z_$][\w$.]*)(?![\w(-])|([A-Za-z0-9+/_=.-]{8,}))[ \t]*(\+?)""",
                    re.ASCII)
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -73,11 +73,8 @@ def literal_weight(value: str) -> float:
 def assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[tuple[int, int]]]]:
     """(name, spans of its literals, spans of the names that it takes over) for each assignment in order."""
     out = []
-    for op in _OPERATOR.finditer(text):
-        name = _NAME.search(text, max(0, op.start() - 80), op.start())
-        if not name:
-            continue
-        at, literals, names = op.end(), [], []
+    for target in _TARGET.finditer(text):
+        at, literals, names = target.end(), [], []
         while term := _TERM.match(text, at):
             k = next(i for i in (1, 2, 3, 4) if term[i] is not None)
             (names if k == 3 else literals).append(term.span(k))
@@ -85,7 +82,7 @@ def assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[tuple[
             if not term[5]:
                 break
         if literals or names:
-            out.append((name[1], literals, names))
+            out.append((target[1], literals, names))
     return out
 
 
@@ -93,23 +90,40 @@ def literal_spans(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
     if "=" not in text and ":" not in text:
         return []
-    holds: dict[str, set[tuple[int, int]]] = {}
-    weight: dict[tuple[int, int], float] = {}
-    for name, literals, names in assignments(text):
-        reached = set(literals)
+    latest: dict[str, int] = {}  # the assignment that a name's present value comes from
+    steps = []
+    for i, (name, literals, names) in enumerate(assignments(text)):
+        sources = []
         for a, b in names:
-            # an unknown name with digits is a configuration value without quotes
-            reached |= holds.get(text[a:b], {(a, b)} if re.search(r"\d", text[a:b]) else set())
-        holds[name] = reached
-        for span in reached:
-            weight[span] = max(name_weight(name), weight.get(span, 0.0))
-    return sorted(Span(a, 3, b) for (a, b), w in weight.items() if w and w + literal_weight(text[a:b]) >= LEAST_SCORE)
+            if text[a:b] in latest:
+                sources.append(latest[text[a:b]])
+            elif re.search(r"\d", text[a:b]):  # an unknown name with digits is a configuration value without quotes
+                literals.append((a, b))
+        steps.append((name_weight(name), literals, sources))
+        latest[name] = i
+    # values come from earlier assignments only, so one walk from the last to the first carries every weight
+    reached = [0.0] * len(steps)
+    found = []
+    for i in range(len(steps) - 1, -1, -1):
+        own, literals, sources = steps[i]
+        weight = max(own, reached[i])
+        for source in sources:
+            reached[source] = max(weight, reached[source])
+        if weight:
+            found += [Span(a, 3, b) for a, b in literals if weight + literal_weight(text[a:b]) >= LEAST_SCORE]
+    return sorted(set(found))
 
 
 def all_spans(text: str) -> list[Span]:
     """Base spans, and literals that no base span holds."""
     base = base_spans(text)
-    return sorted(base + [x for x in literal_spans(text) if not any(b.start <= x.start and x.end <= b.end for b in base)])
+    outside, k, covered = [], 0, 0
+    for x in literal_spans(text):
+        while k < len(base) and base[k].start <= x.start:
+            covered, k = max(covered, base[k].end), k + 1
+        if x.end > covered:
+            outside.append(x)
+    return sorted(base + outside)
 
 
 def _joined(spans: list[Span]) -> str:
