@@ -10,6 +10,7 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(7, x[7].tolist())]
     rows += [(1000, None), (1010, [0.0] * 8), (1020, [float("nan")] * 8), (1030, [None] + [1.0] * 7), (1040, [1.0, 2.0]), (1050, [])]
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 500)
     got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 10 = 0")
     found = {}
     for r in got.orderBy("query_id", "rank").collect():
