@@ -132,10 +132,12 @@ def _rest_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     counts[slots["slot"]] = slots["count"]
     rare = apart.select(F.col("set_key").alias("a"), "grp", F.size("shingles").alias("n"),
                         F.posexplode(_rare_part(counts)("shingles")).alias("at", "s"))
-    other = rare.toDF("b", "_grp", "_n", "_at", "s")
-    # after their first common shingle, both sets must still have room for all that they must share
+    # After their first common shingle, both sets must still have room for all that they must share.  The smaller
+    # set of a pair has to share more of itself, so fewer of its shingles can come first: texts that have a template
+    # in common, but too little for a link, do not meet on the template's shingles.
+    smaller = rare.where(f"{100 + PERCENT} * (n - at) >= {PERCENT} * 2 * n").toDF("b", "_grp", "_n", "_at", "s")
     room = f"{100 + PERCENT} * least(n - at, _n - _at) >= {PERCENT} * (n + _n)"
-    return _ordered(rare.join(other, "s").where("grp < _grp").where(room).select("a", "b"))
+    return _ordered(rare.join(smaller, "s").where("grp != _grp and _n <= n").where(room).select("a", "b"))
 
 
 def _sets_of(docs: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from cxlens.llm import near_duplicates
 from cxlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -40,6 +41,20 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_texts_of_one_template_do_not_meet(spark, monkeypatch):
+    """Texts that share 70 % of a template are no links, and few of their pairs are compared."""
+    rng = random.Random(9)
+    template = [f"form{i}" for i in range(200)]
+    docs = [(i, " ".join(template + [f"w{rng.randrange(10 ** 9)}" for _ in range(40)])) for i in range(600)]
+    docs += [(600 + i, docs[i][1] + " end") for i in range(20)]
+    compared = []
+    confirm = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, sets: compared.append(pairs.count()) or confirm(pairs, sets))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: i % 600 for i in range(620)}
+    assert compared[1] < 2_000  # of 190,000 pairs
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = near_duplicate_groups(odd_docs).collect()
     assert len(got) == 9 and all(r.kept for r in got)
