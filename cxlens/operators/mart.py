@@ -169,6 +169,25 @@ def _sums(df: DataFrame, keys: list, measures: list[str], rows: str) -> DataFram
     return df.groupBy(*keys).agg(*aggs)
 
 
+def _sites_and_complainants(sources: dict[str, DataFrame], value: str) -> tuple[DataFrame, DataFrame]:
+    """(_k_loc, site_id, _n_loc) and (_k_cmp, sr_classification): what the other sources add to the mart's keys."""
+    known = F.col("msisdn").isNotNull()
+    loc = (sources["device_location"].where(known).groupBy(F.col("msisdn").alias("_k_loc"), site_id().alias("site_id"))
+           .agg(F.count(F.lit(1)).alias("_n_loc")))
+    tech = class_complainants(sources["complaints"], value).where(known).select(
+        F.col("msisdn").alias("_k_cmp"), F.col("sr_classification"))
+    return loc, tech
+
+
+def subscriber_counts(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
+    """The mart's keys and ``total_subs`` alone, from the three sources that decide them."""
+    subs = sources["subscribers"].select(
+        "msisdn", "screen_type", "p_segment", tenure_bucket(tenure_days("line_subscription_date", "dt")).alias("tenure_bucket")).distinct()
+    loc, tech = _sites_and_complainants(sources, value)
+    placed = subs.join(loc, F.col("msisdn") == F.col("_k_loc"), "left").join(tech, F.col("msisdn") == F.col("_k_cmp"), "left")
+    return placed.groupBy(*MART_KEYS).agg(F.count("msisdn").alias("total_subs"))
+
+
 def keyed_groups(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
     """One row per (msisdn, subscriber group, site): the factorized joined rows of the mart.
 
@@ -189,11 +208,7 @@ def keyed_groups(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataF
         .withColumnRenamed("msisdn", "_k_data")
     voice = _sums(right("network_voice", VOICE_MEASURES), ["msisdn"], VOICE_MEASURES, "_n_voice") \
         .withColumnRenamed("msisdn", "_k_voice")
-    loc = (right("device_location", ["h09toh16_site", "h17toh00_site", "h01toh08_site"])
-           .groupBy(F.col("msisdn").alias("_k_loc"), site_id().alias("site_id"))
-           .agg(F.count(F.lit(1)).alias("_n_loc")))
-    tech = class_complainants(sources["complaints"], value).where(key.isNotNull()).select(
-        F.col("msisdn").alias("_k_cmp"), F.col("sr_classification"))
+    loc, tech = _sites_and_complainants(sources, value)
     churn = right("churn_label", []).groupBy(F.col("msisdn").alias("_k_chn")).agg(
         F.count(F.lit(1)).alias("_n_chn"))
     j = (groups.join(data, key == F.col("_k_data"), "left")
@@ -255,12 +270,16 @@ def kpi_rollup(sources: dict[str, DataFrame], value: str = TECHNICAL,
     """
     if assume_unique_keys:
         return rollup_from_wide(subscriber_wide(sources, value))
-    return _rollup(keyed_groups(sources, value), MART_KEYS).select(*MART_COLUMNS)
+    return rollup_from_groups(keyed_groups(sources, value))
 
 
-def kpi_totals(sources: dict[str, DataFrame], value: str = TECHNICAL) -> DataFrame:
-    """The mart's measures over all joined rows as one group, in one row."""
-    keyed = keyed_groups(sources, value)
+def rollup_from_groups(keyed: DataFrame) -> DataFrame:
+    """The KPI mart from the rows of :func:`keyed_groups`."""
+    return _rollup(keyed, MART_KEYS).select(*MART_COLUMNS)
+
+
+def totals_from_groups(keyed: DataFrame) -> DataFrame:
+    """The mart's measures over all rows of :func:`keyed_groups` as one group, in one row."""
     sums = [c for c in keyed.columns if c.startswith(("_s_", "_c_"))]
     per_key = keyed.groupBy("msisdn").agg(F.max("_cmp").alias("_cmp"), F.max("_chn").alias("_chn"), *[F.sum(c).alias(c) for c in sums])
     return _rollup(per_key, [])
@@ -285,11 +304,10 @@ def kpi_rollup_subtotals(sources: dict[str, DataFrame], value: str = TECHNICAL)
     ``grouping_level`` is the number of dimensions used; unused dimensions
     are null.  Each level is computed from the joined rows, never from a
     finer level's averages: the joined rows are first reduced to one row per
-    (all dimensions, msisdn) and stored with a reliable checkpoint, which
-    keeps the join's hash partitioning on msisdn; each level then groups
-    that by (its dimensions, msisdn) without a shuffle and by its dimensions
-    with a small one.  The joins run once, and no row is expanded per level
-    as a ROLLUP with distinct counts would do.
+    (all dimensions, msisdn), stored with a reliable checkpoint and partitioned
+    once by msisdn.  Each level adds up the (dimensions, msisdn) rows of the
+    next finer one in place, and shuffles only its small result.  The joins run
+    once, and no row is expanded per level as a ROLLUP with distinct counts would do.
     """
     from cxlens.session import shared_dir
 
@@ -298,14 +316,15 @@ def kpi_rollup_subtotals(sources: dict[str, DataFrame], value: str = TECHNICAL)
     per_key = keyed.groupBy(*SUBTOTAL_DIMS, "msisdn").agg(
         F.max("_chn").alias("_chn"),
         F.sum("_s_arpu").alias("_s_arpu"), F.sum("_c_arpu").alias("_n_arpu"),
-        F.sum("_s_data_traffic").alias("_s_data")).checkpoint(eager=True)
+        F.sum("_s_data_traffic").alias("_s_data")).checkpoint(eager=True).repartition("msisdn")
     levels = []
     for n in range(len(SUBTOTAL_DIMS), -1, -1):
         dims = SUBTOTAL_DIMS[:n]
-        lvl = (per_key.groupBy(*dims, "msisdn").agg(
-                   F.max("_chn").alias("_chn"), F.sum("_s_arpu").alias("_s_arpu"),
-                   F.sum("_n_arpu").alias("_n_arpu"), F.sum("_s_data").alias("_s_data"))
-               .groupBy(*dims).agg(
+        if n < len(SUBTOTAL_DIMS):
+            per_key = per_key.groupBy(*dims, "msisdn").agg(
+                F.max("_chn").alias("_chn"), F.sum("_s_arpu").alias("_s_arpu"),
+                F.sum("_n_arpu").alias("_n_arpu"), F.sum("_s_data").alias("_s_data"))
+        lvl = (per_key.groupBy(*dims).agg(
                    F.count("msisdn").alias("total_subs"),
                    F.count(F.when(F.col("_chn") == 1, F.col("msisdn"))).alias("total_churned_users"),
                    F.sum("_s_arpu").alias("_s_arpu"), F.sum("_n_arpu").alias("_n_arpu"),

@@ -15,6 +15,7 @@ from cxlens.functions.columns import kbit_to_gb, repaired_key
 from cxlens.operators import mart
 from cxlens.operators.snapshots import align, current_network, current_subscribers, on_date, one_row_per_key, trailing
 from cxlens.operators.upsert import latest_per_key
+from cxlens.session import shared_dir
 from cxlens.sources import read_source, read_sources
 from cxlens.sources.catalog import replace_table
 
@@ -111,9 +112,12 @@ def _by_kpi(row: DataFrame, name: str) -> DataFrame:
 
 def cx_kpi_dirt_impact(spark: SparkSession, data_dir: str, end_date: dt.date = S.END_DATE) -> DataFrame:
     """Each KPI over the sources as given and cleansed, and the number of mart groups in which it differs."""
-    raw, clean = align(read_sources(spark, data_dir), end_date), clean_sources(spark, data_dir, end_date)
-    sides = mart.kpi_rollup(raw).withColumn("_raw", F.lit(True)).unionByName(
-        mart.kpi_rollup(clean).withColumn("_raw", F.lit(False)))
+    shared_dir(spark)
+    # each side's joins run once, for its groups and its totals
+    raw = mart.keyed_groups(align(read_sources(spark, data_dir), end_date)).checkpoint()
+    clean = mart.keyed_groups(clean_sources(spark, data_dir, end_date)).checkpoint()
+    sides = mart.rollup_from_groups(raw).withColumn("_raw", F.lit(True)).unionByName(
+        mart.rollup_from_groups(clean).withColumn("_raw", F.lit(False)))
     groups = sides.groupBy(*S.MART_KEYS).agg(F.count(F.lit(1)).alias("_sides"), *[
         F.max(F.when(F.col("_raw") == side, F.col(k))).cast("double").alias(f"{k}_{side}") for k in KPIS for side in (True, False)])
 
@@ -123,5 +127,5 @@ def cx_kpi_dirt_impact(spark: SparkSession, data_dir: str, end_date: dt.date = S
         return (F.col("_sides") < 2) | (a.isNull() != b.isNull()) | F.coalesce(far, F.lit(False))
 
     changed = groups.agg(*[F.count_if(differs(k)).alias(k) for k in KPIS])
-    return (_by_kpi(mart.kpi_totals(raw), "raw_value").join(_by_kpi(mart.kpi_totals(clean), "clean_value"), "kpi")
+    return (_by_kpi(mart.totals_from_groups(raw), "raw_value").join(_by_kpi(mart.totals_from_groups(clean), "clean_value"), "kpi")
             .join(_by_kpi(changed, "groups_changed"), "kpi").withColumn("groups_changed", F.col("groups_changed").cast("long")))

@@ -82,11 +82,12 @@ def complaint_episodes(spark: SparkSession, data_dir: str, quiet_hours: float =
 def top_complainants(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` keys with the most distinct tickets and their share of all tickets."""
     t = C.deduplicate(_tickets(spark, data_dir), "msisdn")
-    per_key = t.where(F.col("msisdn").isNotNull()).groupBy("msisdn").agg(F.count(F.lit(1)).alias("tickets"))
-    # the total is a scalar subquery: computed once, no join
-    total = t.agg(F.count(F.lit(1))).scalar()
+    per_key = t.groupBy("msisdn").agg(F.count(F.lit(1)).alias("tickets"), F.count("msisdn").alias("_known"))
+    # the total is a scalar subquery over the same counts, so the log is deduplicated once
+    total = per_key.agg(F.sum("tickets")).scalar()
     order = [F.col("tickets").desc(), F.col("msisdn").asc()]
-    top = per_key.orderBy(*order).limit(n)
+    # a condition on the counts leaves the shared deduplication as it is
+    top = per_key.where(F.col("_known") > 0).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "msisdn", "tickets",
                       (F.col("tickets") / total).alias("share"))
 

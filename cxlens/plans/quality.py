@@ -36,7 +36,8 @@ def check_report(staged: dict[str, DataFrame], mart_df: DataFrame, checks=None)
 
 def _staged_and_mart(spark: SparkSession, data_dir: str):
     staged = stage_all(read_sources(spark, data_dir))
-    m = mart.kpi_rollup({src: staged[v] for v, src in declared.VIEW_SOURCES.items()})
+    # the checks look at the mart's total_subs alone, so nothing else of it is built
+    m = mart.subscriber_counts({src: staged[v] for v, src in declared.VIEW_SOURCES.items()})
     return staged, m
 
 

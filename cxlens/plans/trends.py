@@ -37,10 +37,12 @@ def site_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = read_source(spark, data_dir, "network_history")
     lines = history.select("msisdn", "dt", *HISTORY_MEASURES).distinct()
-    places = read_source(spark, data_dir, "location_history").select(
-        F.col("msisdn").alias("_key"), "valid_from", site_id().alias("_site")).distinct()
-    placed = (lines.join(places, (F.col("msisdn") == F.col("_key")) & (F.col("valid_from") <= F.col("dt")), "left")
-              .groupBy(*lines.columns).agg(F.max_by("_site", "valid_from").alias("site_id")))
+    # each place holds until the line's next one, so a network row matches at most one
+    starts = (read_source(spark, data_dir, "location_history").where("valid_from is not null")
+              .groupBy(F.col("msisdn").alias("_key"), "valid_from").agg(F.max(site_id()).alias("site_id")))
+    places = starts.withColumn("_until", F.lead("valid_from").over(Window.partitionBy("_key").orderBy("valid_from")))
+    holds = (F.col("valid_from") <= F.col("dt")) & (F.col("_until").isNull() | (F.col("dt") < F.col("_until")))
+    placed = lines.join(places, (F.col("msisdn") == F.col("_key")) & holds, "left")
     kpis = placed.groupBy("site_id", "dt").agg(
         F.count_distinct("msisdn").alias("lines"), F.avg("call_drop_ratio_2g").alias("avg_call_drop_2g"),
         kbit_to_gb(F.sum("data_traffic")).alias("total_data_gb"), F.avg("dl_throughput_4g").alias("avg_dl_throughput_4g"))

@@ -3,7 +3,9 @@
 
 import pytest
 
-from cxlens.plans import churn, complaints, kpi, sites
+from cxlens.operators import mart
+from cxlens.plans import churn, complaints, kpi, quality, sites, trends
+from cxlens.sources import read_sources
 
 
 def _plan(df) -> str:
@@ -64,3 +66,28 @@ def test_totals_use_scalar_subqueries_not_cross_joins(spark, sf001, no_broadcast
     for fn in (complaints.top_complainants, complaints.approx_heavy_complainants, sites.site_drop_outliers):
         plan = _plan(fn(spark, sf001))
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, fn.__name__
+
+
+def test_checks_build_no_kpis(spark, sf001, odd, no_broadcast):
+    plan = _plan(quality.check_suite(spark, sf001))
+    assert "arpu" not in plan and "data_traffic" not in plan
+    for folder in (sf001, odd):
+        sources = read_sources(spark, folder)
+        counts, whole = mart.subscriber_counts(sources), mart.kpi_rollup(sources)
+        whole = whole.select(*counts.columns)
+        assert counts.exceptAll(whole).count() == whole.exceptAll(counts).count() == 0
+
+
+def test_subtotals_do_not_shuffle_lines_for_each_level(spark, sf001, no_broadcast):
+    exchanges = [x for x in _plan(kpi.kpi_rollup_subtotals(spark, sf001)).split("\n") if "Exchange " in x]
+    assert len(exchanges) == 5 and not any("msisdn" in x for x in exchanges)
+
+
+def test_ticket_log_is_deduplicated_once_for_shares(spark, sf001, no_broadcast):
+    for fn in (complaints.top_complainants, complaints.approx_heavy_complainants):
+        assert "ReusedExchange" in _plan(fn(spark, sf001)), fn.__name__
+
+
+def test_network_rows_meet_one_place(spark, sf001, no_broadcast):
+    joins = [x for x in _plan(trends.site_kpi_trend(spark, sf001)).split("\n") if "SortMergeJoin" in x]
+    assert any("_until" in x for x in joins)
