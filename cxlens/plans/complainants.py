@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cxlens import schemas as S
 from cxlens.operators.complaints import deduplicate
-from cxlens.operators.cube import by_subset, uses
+from cxlens.operators.cube import by_subset, mark_firsts, uses
 from cxlens.operators.mart import of_class
 from cxlens.operators.places import stays
 from cxlens.operators.snapshots import current_subscribers
@@ -27,19 +27,25 @@ def complainant_cube(spark: SparkSession, data_dir: str, end_date: dt.date = S.E
     """Distinct complainants and tickets for each of the 32 subsets of month, class, site, device and segment.
 
     A ticket belongs to the site at which its line was on the ticket's date.
-    Tickets are first added up for each line and combination.  All further steps
-    up to the last count happen where the line's rows are, so neither a
-    line's tickets nor the copies for the subsets are shuffled again.
+    Tickets are first added up for each line and combination.  Each such row is marked
+    with the subsets in which it is the first of its line, so that from there on
+    complainants add up like tickets: lines are merged before rows are copied
+    for the subsets, and the copies are made where their site's rows are.
     """
     tickets = deduplicate(read_source(spark, data_dir, "complaints").where("msisdn is not null"), "msisdn", "dt", "sr_classification")
     daily = tickets.groupBy("msisdn", "dt", "sr_classification").agg(F.count(F.lit(1)).alias("tickets"))
     places = stays(read_source(spark, data_dir, "location_history")).withColumnRenamed("msisdn", "_key")
     there = (F.col("msisdn") == F.col("_key")) & (F.col("dt") >= F.col("since")) & (F.col("until").isNull() | (F.col("dt") < F.col("until")))
     people = current_subscribers(read_source(spark, data_dir, "subscribers"), end_date).select("msisdn", "screen_type", "p_segment")
-    placed = daily.join(places, there, "left").join(people, "msisdn", "left").withColumn("month", F.trunc("dt", "month"))
-    per_line = placed.groupBy("msisdn", *CUBE_DIMS).agg(F.sum("tickets").alias("tickets"))
-    once = by_subset(per_line, CUBE_DIMS).groupBy("msisdn", "subset", *CUBE_DIMS).agg(F.sum("tickets").alias("tickets"))
-    counts = once.groupBy("subset", *CUBE_DIMS).agg(F.count(F.lit(1)).alias("complainants"), F.sum("tickets").alias("tickets"))
+    placed = daily.join(places, there, "left").withColumn("month", F.trunc("dt", "month"))
+    # device and segment are the same in all rows of a line
+    own = CUBE_DIMS[:3]
+    per_line = mark_firsts(placed.groupBy("msisdn", *own).agg(F.sum("tickets").alias("tickets")), "msisdn", own)
+    merged = per_line.join(people, "msisdn", "left").groupBy(*CUBE_DIMS, "firsts").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("tickets").alias("tickets"))
+    first = F.getbit("firsts", F.col("subset").bitwiseAND(7))
+    counts = by_subset(merged.repartition("site_id"), CUBE_DIMS).groupBy("subset", *CUBE_DIMS).agg(
+        F.sum(F.col("lines") * first).alias("complainants"), F.sum("tickets").alias("tickets"))
     names = F.concat_ws(",", *[F.when(uses(i), F.lit(d)) for i, d in enumerate(CUBE_DIMS)])
     return counts.select(names.alias("dimensions"), *CUBE_DIMS, "complainants", "tickets")
 

@@ -1,11 +1,13 @@
 """Physical-plan properties that matter at scale."""
 
+import re
 
 import pytest
 
 from cxlens.operators import mart
-from cxlens.plans import churn, complaints, kpi, quality, sites, trends
+from cxlens.plans import churn, complainants, complaints, kpi, quality, refresh, sites, trends
 from cxlens.sources import read_sources
+from cxlens.streaming import sites as usage
 
 
 def _plan(df) -> str:
@@ -91,3 +93,8 @@ def test_ticket_log_is_deduplicated_once_for_shares(spark, sf001, no_broadcast):
 def test_network_rows_meet_one_place(spark, sf001, no_broadcast):
     joins = [x for x in _plan(trends.site_kpi_trend(spark, sf001)).split("\n") if "SortMergeJoin" in x]
     assert any("_until" in x for x in joins)
+
+
+def test_lines_are_merged_before_copies_for_subsets(spark, sf001, no_broadcast):
+    copies = [x for x in _plan(complainants.complainant_cube(spark, sf001)).splitlines() if "Generate explode(" in x]
+    assert len(copies) == 1 and "msisdn" not in copies[0]
