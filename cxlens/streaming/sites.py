@@ -46,7 +46,8 @@ def usage_sums(feed: DataFrame, sums: str, checkpoint: str, snapshot: dt.date =
 def site_usage(spark: SparkSession, sums: str, location: DataFrame) -> DataFrame:
     """Per-site rows, distinct subscribers, data GB and mean 4G throughput of all rows streamed so far."""
     parts = spark.read.schema(_SUMS).parquet(sums) if path_exists(spark, sums) else spark.createDataFrame([], _SUMS)
-    last = parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    # one row per micro-batch: dealt out by batch, all sums of a large batch would meet in one task
+    last = F.broadcast(parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
     per_key = parts.join(last, ["batch_id", "attempt"]).groupBy("msisdn").agg(
         *[F.sum(c).alias(c) for c in ("rows", "traffic", "tput_sum", "tput_n")])
     places = location.where(F.col("msisdn").isNotNull()).groupBy("msisdn", site_id().alias("site_id")).agg(

@@ -98,3 +98,9 @@ def test_network_rows_meet_one_place(spark, sf001, no_broadcast):
 def test_lines_are_merged_before_copies_for_subsets(spark, sf001, no_broadcast):
     copies = [x for x in _plan(complainants.complainant_cube(spark, sf001)).splitlines() if "Generate explode(" in x]
     assert len(copies) == 1 and "msisdn" not in copies[0]
+
+
+def test_sums_of_one_batch_stay_spread(spark, sf001, tmp_path, no_broadcast):
+    spark.createDataFrame([("a", 1, 1.0, 1.0, 1, 0, 7)], usage._SUMS).write.parquet(f"{tmp_path}/sums")
+    plan = _plan(usage.site_usage(spark, f"{tmp_path}/sums", read_sources(spark, sf001)["device_location"]))
+    assert not re.search(r"hashpartitioning\(batch_id#\d+L?, attempt", plan)
