@@ -120,21 +120,21 @@ def cx_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each source as a header CSV folder below the new folder ``root``, read it back and compare.
 
-    ``identical`` is multiset equality of all columns (nulls equal), checked
-    with two ``exceptAll`` anti-joins that run distributed.
+    ``identical`` is multiset equality of all columns (nulls equal).  Written and
+    read-back rows are dealt out once, together, and every distinct row must
+    have come as often from either side.
     """
     rows = []
     for name, df in sources.items():
         path = f"{root.rstrip('/')}/{name}"
         write_csv(df, path)
         back = read_csv(spark, path, S.SOURCE_SCHEMAS[name])
-        # each figure is a scalar subquery over the written or read-back rows
-        read = back.agg(F.count(F.lit(1))).scalar()
-        missing = df.exceptAll(back).limit(1).agg(F.count(F.lit(1))).scalar()
-        extra = back.exceptAll(df).limit(1).agg(F.count(F.lit(1))).scalar()
-        rows.append(df.agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows_written",
-            read.alias("rows_read"), ((missing == 0) & (extra == 0)).alias("identical")))
+        both = df.withColumns({"_written": F.lit(1), "_read": F.lit(0)}).unionByName(back.withColumns({"_written": F.lit(0), "_read": F.lit(1)}))
+        times = both.groupBy(*df.columns).agg(F.sum("_written").alias("_written"), F.sum("_read").alias("_read"))
+        rows.append(times.agg(
+            F.coalesce(F.sum("_written"), F.lit(0)).alias("rows_written"), F.coalesce(F.sum("_read"), F.lit(0)).alias("rows_read"),
+            (F.count_if(F.col("_written") != F.col("_read")) == 0).alias("identical")).select(
+            F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows_written", "rows_read", "identical"))
     return _union(rows)
 
 

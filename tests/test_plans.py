@@ -104,3 +104,9 @@ def test_sums_of_one_batch_stay_spread(spark, sf001, tmp_path, no_broadcast):
     spark.createDataFrame([("a", 1, 1.0, 1.0, 1, 0, 7)], usage._SUMS).write.parquet(f"{tmp_path}/sums")
     plan = _plan(usage.site_usage(spark, f"{tmp_path}/sums", read_sources(spark, sf001)["device_location"]))
     assert not re.search(r"hashpartitioning\(batch_id#\d+L?, attempt", plan)
+
+
+def test_export_deals_out_each_row_once(spark, sf001, tmp_path, no_broadcast):
+    churned = {"churn_label": read_sources(spark, sf001)["churn_label"]}
+    plan = _plan(refresh.export_csv(spark, churned, str(tmp_path / "csv")))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:msisdn|dt)#", plan)) == 1

@@ -5,6 +5,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from cxlens import schemas as S
 from cxlens.plans import quality
 from cxlens.plans import refresh as rf
 from cxlens.sources import read_source, read_sources
@@ -41,6 +42,17 @@ def test_csv_export_identical(spark):
     assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows.values())
 
 
+def test_csv_export_counts_copies(spark, tmp_path, monkeypatch):
+    # made-up keys: as many rows and the same distinct ones, but the wrong one comes twice
+    def keys(*names):
+        return spark.createDataFrame([(n, S.END_DATE) for n in names], S.CHURN_LABEL).select("msisdn", "dt")
+
+    for k, (found, same) in enumerate([(("a", "b", "b"), False), (("a", "b"), False), (("b", "a", "a"), True)]):
+        monkeypatch.setattr(rf, "read_csv", lambda *_: keys(*found))
+        row = rf.export_csv(spark, {"churn_label": keys("a", "a", "b")}, f"{tmp_path}/{k}").first()
+        assert (row["rows_written"], row["rows_read"], row["identical"]) == (3, len(found), same)
+
+
 def test_raw_load_counts_and_rerun(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     sql = "\nunion all\n".join(f"select '{t}' as table_name, count(*) as row_count from {t}"
