@@ -18,6 +18,10 @@ from cxlens.operators.snapshots import churned_keys
 from cxlens.sources import read_sources
 
 
+#: Trees are trained on rows kept in memory, at about 1 KB each.
+ROWS_PER_TASK = 100_000
+
+
 def held_out(msisdn: str = "msisdn") -> F.Column:
     """Subscribers whose key ends in 0 or 1 are held out for scoring."""
     return F.substring(F.col(msisdn), -1, 1).isin("0", "1")
@@ -35,6 +39,14 @@ def _prepared(df: DataFrame, numeric: list[str]) -> tuple[DataFrame, list[str]]:
     return df, flags
 
 
+def spread(df: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal out rows by msisdn, so that a task holds about ``rows`` of them at most, however many there are."""
+    n = df.count()
+    if n <= rows:
+        return df
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-n // rows)), "msisdn")
+
+
 def churn_model_pipeline(numeric: list[str], flags: list[str], seed: int = 42) -> Pipeline:
     imputed = [f"{c}_imp" for c in numeric]
     stages = [
@@ -65,7 +77,7 @@ def churn_propensity(spark: SparkSession, data_dir: str, end_date: dt.date = S.E
     labelled, flags = _prepared(labelled, NUMERIC)
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
-    model = churn_model_pipeline(NUMERIC, flags, seed).fit(train)
+    model = churn_model_pipeline(NUMERIC, flags, seed).fit(spread(train))
     scored = model.transform(test)
     return scored.select("msisdn", vector_to_array("probability")[1].alias("churn_score"),
                          (F.col("label") == 1.0).alias("churned"))

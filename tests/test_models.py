@@ -35,6 +35,13 @@ def test_churn_propensity_held_out_auc(spark):
     assert _auc([r["churn_score"] for r in rows], labels) >= 0.65
 
 
+def test_training_rows_are_spread_by_their_number(spark):
+    rows = spark.range(9_000).selectExpr("cast(id as string) as msisdn").coalesce(1)
+    sizes = models.spread(rows, 500).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 9_000 and max(r["count"] for r in sizes) < 1_000
+    assert models.spread(rows, 9_000).rdd.getNumPartitions() == 1
+
+
 def test_kmeans_assigns_nearest_centre(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     inputs = models.segment_inputs(spark, path)
