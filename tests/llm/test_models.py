@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,34 @@ def test_held_out_quality(spark, data):
         assert sum(own) / len(own) > 0.95
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    # made-up texts: one poor document for 60 good ones, more groups than poor documents
+    monkeypatch.setattr(quality, "GROUP", 20)
+    docs = spark.range(610).selectExpr("id as doc_id", "if(id % 61 = 0, repeat('BUY ', 30), concat('line ', id, ' of a plain text')) as text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 61 = 0, 0, 1) as quality")
+    rows = quality.labelled_groups(docs, labels)
+    assert rows.where("own").count() == 610 and rows.where("label = 0").select("group").distinct().count() == 31
+    found = quality.score_quality(docs, quality.fit_quality(docs, labels)).join(labels, "doc_id")
+    assert found.where("predicted = quality").count() == 610
+
+
+def test_pair_sums_equal_single_pairs():
+    pick = np.random.default_rng(1)
+    good, poor, w = pick.normal(size=(5, 3)), pick.normal(size=(4, 3)), pick.normal(size=3)
+    grad, curve = np.zeros(3), np.zeros((3, 3))
+    for a in good:
+        for b in poor:
+            p = 1 / (1 + np.exp(-(a - b) @ w))
+            grad += (1 - p) * (a - b)
+            curve += p * (1 - p) * np.outer(a - b, a - b)
+    assert np.allclose(quality.pair_sums(good, poor, w), [*grad, *curve.ravel(), 20])
+
+
+def test_threshold_where_errors_meet(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 as label", "id / 10000 + if(id % 2 = 1, 1, 0) as s")  # from 0 to 2, and from 1 to 3
+    assert abs(quality.meeting_point(rows, 1.0, 2.0) - 1.5) < 0.01
+
+
 def test_held_out_languages(spark, data):
     got = jobs.document_languages(spark, data).where("held_out").join(spark.read.parquet(f"{data}/documents.parquet"), "doc_id")
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.99
